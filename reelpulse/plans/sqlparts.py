@@ -91,3 +91,61 @@ RUNNING_COUNTS_CTE = FANOUT_CTE + """,
         PARTITION BY viewer_id, reel_id
         ORDER BY event_timestamp, event_id, message_id, source_file, line_no) AS n
     FROM friend_fanout)"""
+
+# Scored comments.  Uppercase counts BMP characters with the Unicode Uppercase
+# property: letters of category Lu plus the Other_Uppercase ranges U+2160-216F
+# (Roman numerals) and U+24B6-24CF (circled capitals); supplementary
+# characters are removed first since their surrogate halves never count.
+SCORED_COMMENTS_CTE = DECODED_COMMENTS_CTE + """,
+  __f AS (
+    SELECT *,
+      (length(comment_text) + len(regexp_extract_all(comment_text, '[\\x{10000}-\\x{10FFFF}]')))::INTEGER AS text_length,
+      ((contains(lower(comment_text), 'hate'))::INT + (contains(lower(comment_text), 'stupid'))::INT
+       + (contains(lower(comment_text), 'idiot'))::INT + (contains(lower(comment_text), 'moron'))::INT
+       + (contains(lower(comment_text), 'kill'))::INT + (contains(lower(comment_text), 'die'))::INT
+       + (contains(lower(comment_text), 'worst'))::INT + (contains(lower(comment_text), 'terrible'))::INT
+       + (contains(lower(comment_text), 'awful'))::INT + (contains(lower(comment_text), 'disgusting'))::INT
+       + (contains(lower(comment_text), 'pathetic'))::INT + (contains(lower(comment_text), 'loser'))::INT
+       + (contains(lower(comment_text), 'trash'))::INT + (contains(lower(comment_text), 'garbage'))::INT)::INTEGER AS keyword_hits,
+      len(regexp_extract_all(regexp_replace(comment_text, '[\\x{10000}-\\x{10FFFF}]', '', 'g'),
+          '[\\p{Lu}\\x{2160}-\\x{216F}\\x{24B6}-\\x{24CF}]'))::INTEGER AS uppercase_count,
+      (length(comment_text) - length(replace(comment_text, '!', '')))::INTEGER AS exclamation_count
+    FROM decoded_comments),
+  comment_features AS (
+    SELECT *,
+      CASE WHEN text_length > 0 THEN uppercase_count::DOUBLE / text_length END AS caps_ratio,
+      CASE WHEN text_length > 0 THEN exclamation_count::DOUBLE / text_length END AS exclamation_ratio,
+      CASE WHEN keyword_hits > 0 THEN 3e-1 + keyword_hits * 1e-1 ELSE 0e0 END AS keyword_score
+    FROM __f),
+  scored_comments AS (
+    SELECT *, CASE WHEN text_length > 0
+                THEN least(1e0, greatest(0e0, keyword_score + caps_ratio * 2e-1 + exclamation_ratio * 1e-1))
+                ELSE 0e0 END AS toxicity_score
+    FROM comment_features),
+  toxicity AS (SELECT *, toxicity_score > 5e-1 AS is_toxic FROM scored_comments)"""
+
+POST_WINDOWS_CTE = SCORED_COMMENTS_CTE + """,
+  post_windows AS (
+    SELECT post_id,
+      strftime(make_timestamp(min(event_timestamp) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS window_start,
+      strftime(make_timestamp(max(event_timestamp) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS window_end,
+      count(*)::BIGINT AS total_comments, count_if(is_toxic)::BIGINT AS toxic_comments,
+      count_if(is_toxic)::DOUBLE / count(*) AS toxicity_ratio,
+      count_if(is_toxic)::DOUBLE / count(*) > 3e-1 AS flagged
+    FROM toxicity
+    GROUP BY post_id, time_bucket(INTERVAL 5 MINUTE, publish_time))"""
+
+REELS_LATEST_CTE = """
+  reels_latest AS (
+    SELECT DISTINCT r.* FROM reels r
+    WHERE r.updated_at = (SELECT max(updated_at) FROM reels x WHERE x.reel_id = r.reel_id))"""
+
+LABEL_CONSENSUS_CTE = """
+  label_consensus AS (
+    SELECT comment_event_id, count(*)::BIGINT AS reviews,
+           coalesce(count_if(is_toxic), 0)::BIGINT AS toxic_votes,
+           coalesce(count_if(NOT is_toxic), 0)::BIGINT AS clean_votes,
+           count_if(is_toxic IS NULL)::BIGINT AS skipped,
+           CASE WHEN count_if(is_toxic) > count_if(NOT is_toxic) THEN true
+                WHEN count_if(is_toxic) < count_if(NOT is_toxic) THEN false END AS label
+    FROM moderation_labels GROUP BY comment_event_id)"""
