@@ -36,10 +36,13 @@ def toxic_posts_event_time_stream(messages: DataFrame, lateness: str = "10 minut
     seen are dropped, and each window is appended once the watermark passes
     its end.  Event times outside the timestamp range are dropped as unusable.
     """
-    scored = TO.score(comments_stream(messages)).withColumn(
+    # One watermark per query: on event time, which also bounds the state
+    # that drops redelivered copies (copies carry the same event time).
+    decoded = M.decode(messages, COMMENT_FIELDS).withColumn(
         "_event_time", ts_from_millis(F.col("event_timestamp"))
     ).where(F.col("_event_time").isNotNull())
-    scored = scored.withWatermark("_event_time", lateness)
+    unique = decoded.withWatermark("_event_time", lateness).dropDuplicates(["message_id", "_event_time"])
+    scored = TO.score(unique)
     return TO.flagged(TO.post_windows(scored, time_col="_event_time", window=window))
 
 
