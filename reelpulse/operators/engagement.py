@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from reelpulse.operators.buzz import is_quality
 
-LIKE = F.col("event_type") == F.lit("like")
-COMMENT = F.col("event_type") == F.lit("comment")
+
+
+def is_like() -> F.Column:
+    return F.col("event_type") == F.lit("like")
+
+
+def is_comment() -> F.Column:
+    return F.col("event_type") == F.lit("comment")
 
 
 def quality_flag() -> F.Column:
