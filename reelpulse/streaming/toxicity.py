@@ -14,7 +14,8 @@ from reelpulse.streaming.sources import dedupe_deliveries
 
 
 def comments_stream(messages: DataFrame) -> DataFrame:
-    return M.decode(dedupe_deliveries(messages), COMMENT_FIELDS)
+    """Valid comments, one per message; only they advance the watermark."""
+    return dedupe_deliveries(M.decode(messages, COMMENT_FIELDS))
 
 
 def toxic_posts_stream(messages: DataFrame, window: str = TO.WINDOW) -> DataFrame:
