@@ -131,7 +131,20 @@ def decode_frame(df, fields, keep: list[str]):
         .when(_any(missing), F.lit(MISSING_FIELD))
         .when(_any(bad), F.lit(BAD_TYPE))
     )
-    return nodes.select(*keep, *values, reason.alias("_reject_reason"))
+    return nodes.select(*keep, *values, _fenced(reason).alias("_reject_reason"))
+
+
+def _fenced(col: Column) -> Column:
+    """``col`` unchanged, but marked non-deterministic for the optimizer.
+
+    Catalyst pushes filters through deterministic projections by inlining the
+    projected expressions; a filter on a decoded field would then re-parse
+    the payload for every field it touches, inside the scan.  A projection
+    holding a non-deterministic expression stops that, so filters on decoded
+    records run on the decoded values.  ``spark_partition_id()`` is never
+    negative, so the value is unchanged.
+    """
+    return F.when(F.spark_partition_id() >= 0, col)
 
 
 def _any(conditions: list[Column]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.buzz import is_quality
@@ -30,8 +30,6 @@ def exact_lower_median(values: DataFrame, key: str, value: str) -> DataFrame:
     instead of holding a group in memory.
     """
     counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     tot = Window.partitionBy(key)
     ranked = counts.select(

@@ -40,8 +40,16 @@ def decode(messages: DataFrame, fields) -> DataFrame:
 
 
 def dedupe(df: DataFrame) -> DataFrame:
-    """One row per ``message_id``: copies of a delivery are identical."""
-    return df.dropDuplicates(["message_id"])
+    """One row per ``message_id``: copies of a delivery are identical.
+
+    Because copies repeat the whole row, de-duplicating on every column is
+    the same as on ``message_id``.  It is also cheaper and shares better: it
+    runs as a hash aggregate with map-side combine (no sort, no ``first()``
+    buffers), and since Catalyst cannot prune grouping columns, every branch
+    of a plan that reads the same decoded records sees an identical exchange,
+    which Spark computes once and reuses instead of re-parsing the payloads.
+    """
+    return df.distinct()
 
 
 def decode_interactions(messages: DataFrame, *, deduplicate: bool = True) -> DataFrame:
