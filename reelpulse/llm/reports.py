@@ -11,8 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import license_templates, near_dedup, packing, quality_ranking, substring_dedup, token_archive
-from reelpulse.session import work_path
+from reelpulse.llm import (
+    decontamination,
+    license_templates,
+    near_dedup,
+    packing,
+    quality_ranking,
+    quality_rules,
+    substring_dedup,
+    token_archive,
+    web_archive,
+)
+from reelpulse.session import ensure_checkpoint_dir, work_path
 from reelpulse.sources.tables import read_table
 
 
@@ -72,3 +82,32 @@ def held_out(fold: int) -> Column:
 def license_statements(spark: SparkSession, warehouse: str) -> DataFrame:
     """Licences that each document names or states."""
     return license_templates.license_marks(read_table(spark, warehouse, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Documents with the benchmark items that they hold at least four fifths of."""
+    return decontamination.contaminated(read_table(spark, warehouse, "documents"), read_table(spark, warehouse, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Write all pages to web archives, read these back and say how each page is stored."""
+    path = work_path(spark, "web-archive")
+    web_archive.write_archive(read_table(spark, warehouse, "pages"), path)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return web_archive.resolved(web_archive.read_archive(spark, path), size).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def rule_checked_documents(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Text statistics of every document and whether fixed and learned quality rules keep it."""
+    ensure_checkpoint_dir(spark)
+    statistics = quality_rules.text_statistics(read_table(spark, warehouse, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    statistics = statistics.withColumn("base_failed", failed).checkpoint()
+    labels = read_table(spark, warehouse, "labels").select("doc_id", "quality")
+    rules = quality_rules.learn_rules(statistics.where("NOT base_failed").join(labels, "doc_id"))
+    return statistics.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & quality_rules.verdict(rules)).alias("kept"),
+    )
