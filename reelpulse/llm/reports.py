@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm import (
     decontamination,
+    language_model,
     license_templates,
     near_dedup,
     packing,
@@ -111,3 +112,11 @@ def rule_checked_documents(spark: SparkSession, warehouse: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & quality_rules.verdict(rules)).alias("kept"),
     )
+
+
+def language_model_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them."""
+    docs = read_table(spark, warehouse, "documents")
+    return language_model.score_texts(docs, ~held_out(1)).select(
+        "doc_id", held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
