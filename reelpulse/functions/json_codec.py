@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Grammar of a JSON number (RFC 8259), anchored.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Grammar of a JSON number (RFC 8259), anchored: whole part, fraction and exponent.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+# A number with an exponent as a whole JSON value.
+EXPONENT_VALUE = r"([:,\[][ \t\n\r]*)(-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+)(?=[ \t\n\r]*[,}\]])"
 # JSON insignificant white space before the root value, then an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
 LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
-NUMERIC_KINDS = ("BIGINT", "DOUBLE", "STRING")
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -30,66 +31,52 @@ BAD_TYPE = "bad_type"
 
 
 def parse(data: Column) -> Column:
-    """The payload as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(data)
+    """The payload as a VARIANT if it is one whole JSON value, else NULL.
 
-
-def is_single_object(data: Column, parsed: Column) -> Column:
-    """True when the payload is one JSON object, followed by white space only.
-
-    ``try_parse_json`` stops after the first value, so trailing text is caught
-    by asking for the length of the payload wrapped in an array: it is 1 only
-    for a single complete value.
+    ``try_parse_json`` stops after the first value.  The payload therefore goes into an
+    array before a hash of itself: only if nothing else follows it is that the next element.
     """
-    wrapped_len = F.json_array_length(F.concat(F.lit("["), data, F.lit("]")))
-    return (
-        parsed.isNotNull()
-        & data.rlike(OBJECT_START)
-        & F.coalesce(wrapped_len == 1, F.lit(False))
-    )
-
-
-def _node(parsed: Column, name: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+    seal = F.xxhash64(data).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), data, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def field_kind(parsed: Column, name: str) -> Column:
-    """Variant type name of a field: NULL when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(_node(parsed, name))
+def is_object(data: Column, parsed: Column) -> Column:
+    """True when the payload is one JSON object, with nothing but white space around it."""
+    return parsed.isNotNull() & F.coalesce(data.rlike(OBJECT_START), F.lit(False))
 
 
 def is_missing(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit("VOID"))
 
 
-def string_value(parsed: Column, name: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{name}", "string")
-
-
 def string_ok(kind: Column) -> Column:
     return kind == F.lit("STRING")
 
 
-def long_value(parsed: Column, name: str, kind: Column) -> Column:
+def is_integral(text: Column) -> Column:
+    """Whether a JSON number is an integer, from its digits: no fraction is left after the exponent."""
+    part = lambda group: F.regexp_extract(text, JSON_NUMBER, group)
+    digits = F.concat(part(1), part(2))
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    return text.rlike(JSON_NUMBER) & ((zeros == F.length(digits)) | (exponent - F.length(part(2)) + zeros >= 0))
+
+
+def long_value(node: Column, kind: Column, written: Column) -> Column:
     """A field as BIGINT when it holds an integral value in range, else NULL.
 
-    Plain JSON integers take a fast path.  Decimals, doubles and numeric
-    strings go through their text: it must follow the JSON number grammar and
-    be integral within the signed 64-bit range once read exactly as a decimal.
+    Plain JSON integers take a fast path.  Decimals and numeric strings are judged by
+    their text.  A number with an exponent was parsed as a double, so ``written`` gives its
+    text in the payload.
     """
-    path = name if name.startswith("$") else f"$.{name}"
-    text = F.try_variant_get(parsed, path, "string")
-    exact = text.try_cast("decimal(38,18)")
-    integral = (
-        text.rlike(JSON_NUMBER)
-        & (exact == F.floor(exact))
-        & exact.between(F.lit(LONG_MIN).cast("decimal(38,18)"), F.lit(LONG_MAX).cast("decimal(38,18)"))
+    text = F.when(kind == "DOUBLE", F.coalesce(written, F.try_variant_get(node, "$", "string"))).otherwise(
+        F.try_variant_get(node, "$", "string")
     )
-    slow = F.when(integral, exact.cast("bigint"))
-    fast = F.try_variant_get(parsed, path, "bigint")
-    return (
-        F.when(kind == F.lit("BIGINT"), fast)
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "STRING"), slow)
+    exact = F.when(is_integral(text), text.try_cast("decimal(38,0)"))
+    slow = F.when(exact.between(F.lit(LONG_MIN).cast("decimal(38,0)"), F.lit(LONG_MAX).cast("decimal(38,0)")), exact.cast("bigint"))
+    return F.when(kind == "BIGINT", F.try_variant_get(node, "$", "bigint")).when(
+        kind.startswith("DECIMAL") | kind.isin("DOUBLE", "STRING"), slow
     )
 
 
@@ -103,12 +90,14 @@ def decode_frame(df, fields, keep: list[str]):
     The payload is parsed once into a VARIANT column and each field node is
     extracted once; kinds and values are then read from the small nodes.
     Separate projections keep Catalyst from re-parsing the payload for every
-    field (variant expressions are not shared between expressions).
+    field (variant expressions are not shared between expressions).  A key
+    given twice is allowed and its last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = F.col("data")
     parsed = df.select(*keep, parse(data).alias(PARSED))
     parsed = parsed.select(
-        *keep, PARSED, is_single_object(data, F.col(PARSED)).alias("_single")
+        *keep, PARSED, is_object(data, F.col(PARSED)).alias("_single")
     )
     nodes = parsed.select(
         *keep, "_single",
@@ -123,7 +112,8 @@ def decode_frame(df, fields, keep: list[str]):
             values.append(F.when(string_ok(kind), F.try_variant_get(node, "$", "string")).alias(name))
             bad.append(~string_ok(kind))
         else:
-            value = long_value(node, "$", kind)
+            quoted = F.try_parse_json(F.regexp_replace(data, EXPONENT_VALUE, '$1"$2"'))
+            value = long_value(node, kind, F.try_variant_get(quoted, f"$.{name}", "string"))
             values.append(value.alias(name))
             bad.append(value.isNull())
     reason = (

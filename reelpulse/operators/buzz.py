@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.timefmt import iso_from_millis, iso_now
+from reelpulse.functions.timefmt import iso_from_millis, iso_now, ts_from_millis
 from reelpulse.operators.ordering import running_position
 
 LIKE = "like"
@@ -96,6 +96,28 @@ def notifications(
     )
 
 
+def contribution_counts(contribs: DataFrame, distinct_friends: bool = False) -> DataFrame:
+    """The final count ``n`` of each (viewer, reel), of contributions or of distinct friends."""
+    n = F.count_distinct("actor_id") if distinct_friends else F.count(F.lit(1))
+    return contribs.groupBy("viewer_id", "reel_id").agg(n.alias("n"))
+
+
+def count_notifications(counts: DataFrame, threshold: int = BUZZ_THRESHOLD) -> DataFrame:
+    """The notifications that a live job has sent once a key's count is ``n``.
+
+    The counter passes every value up to n, so the rows follow from n alone and no
+    contribution needs its place.  Large counts unfold in chunks, not as one array.
+    """
+    chunk = 10_000
+    starts = F.explode(F.sequence(F.lit(threshold).cast("long"), F.col("n"), F.lit(chunk).cast("long"))).alias("_from")
+    return (
+        counts.where(F.col("n") >= threshold)
+        .select("viewer_id", "reel_id", "n", starts)
+        .select("viewer_id", "reel_id", F.explode(F.sequence("_from", F.least("n", F.col("_from") + (chunk - 1)))).alias("_n"))
+        .select("viewer_id", "reel_id", F.col("_n").cast("int").alias("unique_friend_likes"), iso_now().alias("buzz_session_ended_at"))
+    )
+
+
 def alert_line(viewer: Column, count: Column, reel: Column) -> Column:
     """The human-readable alert of one notification."""
     return F.format_string(
@@ -133,6 +155,6 @@ def first_alerts(counted: DataFrame) -> DataFrame:
         F.max(F.when(F.col("n") == 2, F.col("actor_id"))).alias("second_actor_id"),
     ).where(F.col("_k") == 2).select(
         "viewer_id", "reel_id", "alert_event_id",
-        F.timestamp_millis(F.col("_alert_ms")).alias("alert_time"),
+        ts_from_millis(F.col("_alert_ms")).alias("alert_time"),
         "first_actor_id", "second_actor_id",
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.session import ensure_checkpoint_dir
+from reelpulse.operators.components import component_labels
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
@@ -36,50 +36,10 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Undirected connected components; the label is the least id (code point order).
-
-    Min-label propagation with pointer jumping: each round every node takes
-    the least label among itself and its neighbours, then jumps to its
-    label's label.  Each round is a join and an aggregate with map-side
-    combine, so a hub's neighbourhood is reduced before the shuffle.  The
-    labels are checkpointed every round to the session's checkpoint folder so
-    lineage stays short and a lost executor recomputes one round only.
-    """
-    und = (
-        edges.select(F.col("actor_id").alias("src"), F.col("friend_id").alias("dst"))
-        .unionByName(edges.select(F.col("friend_id").alias("src"), F.col("actor_id").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    nodes = und.select(F.col("src").alias("node")).union(
-        edges.select(F.col("actor_id").alias("node"))
-    ).union(edges.select(F.col("friend_id").alias("node"))).distinct()
-    ensure_checkpoint_dir(spark)
-    und = und.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Least label among the neighbours of each node.
-        nb = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("nb_label"))
-        step = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the current label.
-        jumped = step.alias("a").join(
-            step.select(F.col("node").alias("l2"), F.col("label").alias("label2")),
-            F.col("a.label") == F.col("l2"),
-            "left",
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"
-    )
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected connected components of all ids; the label is the least id (code point order)."""
+    nodes = edges.select(F.col("actor_id").alias("user_id")).union(edges.select("friend_id")).distinct()
+    labels = component_labels(edges.select("actor_id", "friend_id")).withColumnRenamed("node", "user_id")
+    named = nodes.join(labels, "user_id", "left").select("user_id", F.coalesce("label", "user_id").alias("component_id"))
+    sizes = named.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return named.join(sizes, "component_id").select("user_id", "component_id", "component_size")

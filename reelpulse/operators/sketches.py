@@ -19,8 +19,11 @@ TOP_K_TRACKED = 10_000
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct values of ``col`` (DataSketches HLL)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    """Estimated number of distinct values of ``col`` (DataSketches HLL).
+
+    The sketch passes over empty strings, hence the prefix.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k)).cast("double")
 
 
 def approx_quantiles(col: str, qs: list[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

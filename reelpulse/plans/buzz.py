@@ -55,14 +55,14 @@ SELECT viewer_id, reel_id, n::INTEGER AS n, actor_id, event_id, message_id, even
 FROM buzz_running"""
 
 
-def buzz_notifications(spark: SparkSession, warehouse: str, clock: str = "processing") -> DataFrame:
+def buzz_notifications(spark: SparkSession, warehouse: str) -> DataFrame:
     """The whole buzz job in batch: one notification per increment reaching 2+."""
-    return B.notifications(B.running_counts(friend_fanout(spark, warehouse)), clock=clock)
+    return B.count_notifications(B.contribution_counts(friend_fanout(spark, warehouse)))
 
 
 def buzz_notifications_event_clock(spark: SparkSession, warehouse: str) -> DataFrame:
     """Buzz notifications stamped with the triggering event's time (replayable)."""
-    return buzz_notifications(spark, warehouse, clock="event")
+    return B.notifications(B.running_counts(friend_fanout(spark, warehouse)), clock="event")
 
 
 BUZZ_NOTIFICATIONS_EVENT_CLOCK_SQL = f"""WITH {RUNNING_COUNTS_CTE}
@@ -81,10 +81,9 @@ SELECT 'BUZZ ALERT: User ' || viewer_id || ' has ' || n || ' friends who interac
 FROM buzz_running WHERE n >= 2"""
 
 
-def buzz_distinct_friends(spark: SparkSession, warehouse: str, clock: str = "processing") -> DataFrame:
+def buzz_distinct_friends(spark: SparkSession, warehouse: str) -> DataFrame:
     """Buzz counting distinct friends: rows 2..d for a key reached by d actors."""
-    firsts = B.distinct_contributions(friend_fanout(spark, warehouse))
-    return B.notifications(B.running_counts(firsts), clock=clock)
+    return B.count_notifications(B.contribution_counts(friend_fanout(spark, warehouse), distinct_friends=True))
 
 
 BUZZ_DISTINCT_FRIENDS_SQL = f"""WITH {FANOUT_CTE},
@@ -106,14 +105,17 @@ FROM buzz_running a JOIN buzz_running b
   ON a.viewer_id = b.viewer_id AND a.reel_id = b.reel_id AND a.n = 1 AND b.n = 2"""
 
 
+def _notified(spark: SparkSession, warehouse: str, by: str, other: str) -> DataFrame:
+    """Totals of notifications by one side of the (viewer, reel) counts: a count of n sends n - 1."""
+    counts = B.contribution_counts(friend_fanout(spark, warehouse)).where(F.col("n") >= B.BUZZ_THRESHOLD)
+    return counts.groupBy(by).agg(
+        F.count(F.lit(1)).alias(other), F.sum(F.col("n") - 1).alias("notifications"), F.max("n").cast("int").alias("max_count")
+    )
+
+
 def buzz_by_reel(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per reel: viewers notified, notifications sent and the highest count."""
-    notes = buzz_notifications(spark, warehouse)
-    return notes.groupBy("reel_id").agg(
-        F.count_distinct("viewer_id").alias("viewers"),
-        F.count(F.lit(1)).alias("notifications"),
-        F.max("unique_friend_likes").alias("max_count"),
-    )
+    return _notified(spark, warehouse, "reel_id", "viewers")
 
 
 BUZZ_BY_REEL_SQL = f"""WITH {RUNNING_COUNTS_CTE}
@@ -124,12 +126,7 @@ FROM buzz_running WHERE n >= 2 GROUP BY reel_id"""
 
 def viewer_buzz_inbox(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per viewer: buzzing reels and notifications received."""
-    notes = buzz_notifications(spark, warehouse)
-    return notes.groupBy("viewer_id").agg(
-        F.count_distinct("reel_id").alias("reels"),
-        F.count(F.lit(1)).alias("notifications"),
-        F.max("unique_friend_likes").alias("max_count"),
-    )
+    return _notified(spark, warehouse, "viewer_id", "reels")
 
 
 VIEWER_BUZZ_INBOX_SQL = f"""WITH {RUNNING_COUNTS_CTE}

@@ -64,4 +64,4 @@ FROM o FULL JOIN i ON o.user_id = i.user_id"""
 
 def friend_graph_components(spark: SparkSession, warehouse: str) -> DataFrame:
     """Connected components of the friend graph, ignoring direction."""
-    return GO.connected_components(spark, graph_edges_csv(spark, warehouse))
+    return GO.connected_components(graph_edges_csv(spark, warehouse))

@@ -150,15 +150,12 @@ FROM decoded_comments GROUP BY event_id HAVING count(*) > 1"""
 def late_interactions(spark: SparkSession, warehouse: str, max_lag_ms: int = 600_000) -> DataFrame:
     """Interactions published more than ``max_lag_ms`` after their event time."""
     d = decode_interactions(spark, warehouse)
-    # Whole microseconds minus event milliseconds scaled to microseconds,
-    # floored to milliseconds; decimals keep extreme event times from overflowing.
-    lag_exact = F.floor(
-        (F.unix_micros("publish_time").cast("decimal(38,0)") - F.col("event_timestamp").cast("decimal(38,0)") * 1000)
-        / F.lit(1000)
-    )
+    # In microseconds; decimals keep extreme event times from overflowing.
+    lag = F.unix_micros("publish_time").cast("decimal(38,0)") - F.col("event_timestamp").cast("decimal(38,0)") * 1000
     return (
-        d.withColumn("lag_ms", lag_exact)
-        .where(F.col("lag_ms") > F.lit(max_lag_ms))
+        d.withColumn("_lag", lag)
+        .where(F.col("_lag") > F.lit(max_lag_ms * 1000))
+        .withColumn("lag_ms", F.floor(F.col("_lag") / F.lit(1000)))
         .select(
             "message_id", "event_id", "event_type", "reel_id",
             ts_from_millis(F.col("event_timestamp")).alias("event_time"),
@@ -168,8 +165,7 @@ def late_interactions(spark: SparkSession, warehouse: str, max_lag_ms: int = 600
 
 
 LATE_INTERACTIONS_SQL = f"""WITH {DECODED_INTERACTIONS_CTE},
-  l AS (SELECT *, floor((epoch_us(publish_time)::HUGEINT - event_timestamp::HUGEINT * 1000) / 1000) AS lag
-        FROM decoded_interactions)
+  l AS (SELECT *, epoch_us(publish_time)::HUGEINT - event_timestamp::HUGEINT * 1000 AS lag FROM decoded_interactions)
 SELECT message_id, event_id, event_type, reel_id, make_timestamp(event_timestamp * 1000) AS event_time,
-       publish_time, lag::BIGINT AS lag_ms
-FROM l WHERE lag > 600000"""
+       publish_time, floor(lag / 1000)::BIGINT AS lag_ms
+FROM l WHERE lag > 600000000"""

@@ -10,11 +10,11 @@ from reelpulse.operators import toxicity as TO
 from reelpulse.plans.reels import enrich
 from reelpulse.schemas import COMMENT_FIELDS
 from reelpulse.sources import messages as M
-from reelpulse.streaming.sources import dedupe_deliveries
+from reelpulse.streaming.sources import closing_by_publish_time, dedupe_deliveries
 
 
 def comments_stream(messages: DataFrame) -> DataFrame:
-    """Valid comments, one per message; only they advance the watermark."""
+    """Valid comments, one per message."""
     return dedupe_deliveries(M.decode(messages, COMMENT_FIELDS))
 
 
@@ -26,7 +26,7 @@ def toxic_posts_stream(messages: DataFrame, window: str = TO.WINDOW) -> DataFram
     The flag filter sits above the aggregate, on an aggregate value, so it
     does not hold back the watermark.
     """
-    scored = TO.score(comments_stream(messages))
+    scored = TO.score(closing_by_publish_time(comments_stream(messages)))
     return TO.flagged(TO.post_windows(scored, time_col="publish_time", window=window))
 
 

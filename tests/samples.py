@@ -1,5 +1,4 @@
-"""Small hand-built inputs: the buzz sample (10 interactions, 23 edges) and the
-toxicity sample (10 comments on 2 posts).  Ids, times and texts are made up."""
+"""Small inputs made up for the tests, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -8,39 +7,36 @@ import json
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
-# n, event_type, reel, watch_time_ms, surface, friends of user_00n
+# n, event_type, reel, watch_time_ms, surface, friends of the actor, member_n
 INTERACTIONS = [
-    (1, "like", "reel_001", 5000, "home_feed", [101, 102, 103]),
-    (2, "comment", "reel_001", 3000, "home_feed", [101, 104, 105]),
-    (3, "like", "reel_001", 4500, "home_feed", [101, 102, 106]),
-    (4, "like", "reel_002", 1500, "explore", [107, 108]),
-    (5, "like", "reel_002", 6000, "home_feed", [107, 109]),
-    (6, "comment", "reel_002", 4000, "profile", [107, 110]),
-    (7, "like", "reel_003", 800, "home_feed", [111, 112]),
-    (8, "like", "reel_003", 3500, "explore", [111, 113]),
-    (9, "like", "reel_003", 4200, "home_feed", [111, 114]),
-    (10, "like", "reel_003", 2800, "profile", [111, 115]),
+    (1, "comment", "clip_a", 0, "search", ["v1", "v2"]),
+    (2, "like", "clip_a", 2001, "explore", ["v2", "v3"]),
+    (3, "share", "clip_a", 9000, "explore", ["v2"]),  # neither like nor comment
+    (4, "like", "clip_b", 2000, "profile", ["v1", "v4"]),  # not watched for longer than 2 s
+    (5, "comment", "clip_b", 150, "profile", ["v4", "v5"]),
+    (6, "like", "clip_b", 7300, "home_feed", ["v5", "v1"]),
+    (7, "like", "clip_a", 12000, "search", ["v2", "v3"]),
 ]
-BUZZ_START_MS = 1704067200000
+# 2026-03-02T00:00Z; an interaction every 90 s.
+BUZZ_START_MS = 1_772_409_600_000
 
+# v2 hears of clip_a from members 1, 2 and 7, v3 from 2 and 7; v5 of clip_b from 5 and 6.
 EXPECTED_BUZZ = {
-    ("user_101", "reel_001", 2, "2024-01-01T00:01:00.000Z"),
-    ("user_101", "reel_001", 3, "2024-01-01T00:02:00.000Z"),
-    ("user_102", "reel_001", 2, "2024-01-01T00:02:00.000Z"),
-    ("user_107", "reel_002", 2, "2024-01-01T00:05:00.000Z"),
-    ("user_111", "reel_003", 2, "2024-01-01T00:08:00.000Z"),
-    ("user_111", "reel_003", 3, "2024-01-01T00:09:00.000Z"),
+    ("v2", "clip_a", 2, "2026-03-02T00:01:30.000Z"),
+    ("v2", "clip_a", 3, "2026-03-02T00:09:00.000Z"),
+    ("v3", "clip_a", 2, "2026-03-02T00:09:00.000Z"),
+    ("v5", "clip_b", 2, "2026-03-02T00:07:30.000Z"),
 }
 
 
 def interaction_payload(n, event_type, reel, watch, surface, actor=None, ts=None, event_id=None):
     return json.dumps({
-        "event_id": event_id or f"evt_{n:03d}",
-        "event_timestamp": ts if ts is not None else BUZZ_START_MS + (n - 1) * 60000,
+        "event_id": event_id or f"tap-{n}",
+        "event_timestamp": ts if ts is not None else BUZZ_START_MS + (n - 1) * 90_000,
         "event_type": event_type,
-        "actor_id": actor or f"user_{n:03d}",
+        "actor_id": actor or f"member_{n}",
         "reel_id": reel,
-        "author_id": "creator_" + reel[-3:],
+        "author_id": f"maker of {reel}",
         "watch_time_ms": watch,
         "surface": surface,
     })
@@ -57,31 +53,32 @@ def buzz_messages(spark):
 def graph_lines(spark):
     lines = ["actor_id,friend_id"]
     for n, *_rest, friends in INTERACTIONS:
-        lines += [f"user_{n:03d},user_{f}" for f in friends]
+        lines += [f"member_{n},{f}" for f in friends]
     rows = [("edges.csv", i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "source_file string, line_no long, line string")
 
 
+# n, post, text, score, toxic.  A text with k insults scores 0.3 + 0.1 k, then 0.2 times its
+# share of capitals and 0.1 times that of exclamation marks; it is toxic above 0.5.
 COMMENTS = [
-    (1, "post_456", "This is a great post! Love it!", 0.020000, False),
-    (2, "post_456", "I hate this stupid content, it's terrible!", 0.607143, True),
-    (3, "post_456", "You're an idiot for posting this garbage!", 0.507317, True),
-    (4, "post_456", "Amazing work, keep it up!", 0.012000, False),
-    (5, "post_456", "This is the worst thing I've ever seen, you pathetic loser!", 0.608475, True),
-    (6, "post_789", "Nice post, thanks for sharing!", 0.010000, False),
-    (7, "post_789", "I hate everyone here, you're all morons!", 0.507500, True),
-    (8, "post_789", "This is disgusting and awful!", 0.510345, True),
-    (9, "post_789", "Great content, very informative!", 0.009375, False),
-    (10, "post_789", "You're trash and this is garbage!", 0.509091, True),
+    (1, "clip_a", "Lovely light in this clip", 0.2 / 25, False),
+    (2, "clip_a", "what a stupid, awful loser", 0.6, True),
+    (3, "clip_a", "PATHETIC trash!!", 0.5 + 0.2 * 8 / 16 + 0.1 * 2 / 16, True),
+    (4, "clip_a", "Which song is it?", 0.2 / 17, False),
+    (5, "clip_b", "idiot moron", 0.5, False),
+    (6, "clip_b", "Idiot moron", 0.5 + 0.2 / 11, True),
+    (7, "clip_b", "die laughing, so good", 0.4, False),
+    (8, "clip_b", "terrible garbage take", 0.5, False),
 ]
-TOX_START_MS = 1703001600000
+# 2026-03-02T12:00Z; a comment every minute.
+TOX_START_MS = 1_772_452_800_000
 
 
 def comment_payload(n, post, text, ts=None, user=None, event_id=None):
     return json.dumps({
-        "event_id": event_id or f"evt_{n:03d}",
+        "event_id": event_id or f"note-{n}",
         "event_timestamp": ts if ts is not None else TOX_START_MS + (n - 1) * 60000,
-        "user_id": user or f"user_{122 + n}",
+        "user_id": user or f"writer_{n}",
         "post_id": post,
         "comment_text": text,
     })

@@ -25,6 +25,16 @@ def test_golden_notifications(spark):
     assert {tuple(r) for r in notes.collect()} == S.EXPECTED_BUZZ
 
 
+def test_notifications_from_counts(spark):
+    q = M.dedupe(B.quality_filter(M.decode(S.buzz_messages(spark), INTERACTION_FIELDS)))
+    counts = B.contribution_counts(B.contributions(q, G.parse_edges(S.graph_lines(spark))))
+    got = {(r.viewer_id, r.reel_id, r.unique_friend_likes) for r in B.count_notifications(counts).collect()}
+    assert got == {row[:3] for row in S.EXPECTED_BUZZ}
+    large = spark.createDataFrame([("v", "r", 25_001), ("w", "r", 1)], "viewer_id string, reel_id string, n long")
+    rows = [r.unique_friend_likes for r in B.count_notifications(large).collect()]
+    assert sorted(rows) == list(range(2, 25_002))
+
+
 def test_processing_clock_is_iso_utc_now(spark):
     before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     notes = _notes(spark, S.buzz_messages(spark), S.graph_lines(spark), clock="processing").collect()

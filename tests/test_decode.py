@@ -27,6 +27,16 @@ CASES = [
     ('{"Event_id": "e", "user_id": "u1", "post_id": "p1", "comment_text": "hi", "event_timestamp": 1}', "missing_field", None),
     ('{"event_id": null, "user_id": "u1", "post_id": "p1", "comment_text": "hi", "event_timestamp": 1}', "missing_field", None),
     ('{%s, "event_timestamp": 12} trailing' % GOOD, "malformed", None),
+    ('{%s, "event_timestamp": 12}]' % GOOD, "malformed", None),
+    ('{%s, "event_timestamp": 12}] junk' % GOOD, "malformed", None),
+    ('{%s, "event_timestamp": 12}, {}' % GOOD, "malformed", None),
+    ('{%s, "event_timestamp": 1e-30}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": 1.00000000000000000001}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": "12\\n"}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": 9.223372036854775807e18}' % GOOD, None, 9223372036854775807),
+    ('{%s, "event_timestamp": 9.223372036854775808e18}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": 1200e-2}' % GOOD, None, 12),
+    ('{%s, "event_timestamp": 3, "x": 1, "x": 2}' % GOOD, None, 3),
     ("{'event_id': 'e1'}", "malformed", None),
     ('[{%s, "event_timestamp": 12}]' % GOOD, "malformed", None),
     ("null", "malformed", None),

@@ -37,5 +37,13 @@ def test_components_match_union_find(spark):
     for node in {n for p in pairs for n in p}:
         groups.setdefault(find(node), []).append(node)
     want = {(n, min(g), len(g)) for g in groups.values() for n in g}
-    got = {tuple(r) for r in GO.connected_components(spark, edges).collect()}
+    got = {tuple(r) for r in GO.connected_components(edges).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    # Ids in an order that sets the least beside the greatest.
+    names = [f"u{i:03d}" for i in range(150)]
+    chain = names[:1] + names[:0:-1]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "actor_id string, friend_id string")
+    assert {(r.component_id, r.component_size) for r in GO.connected_components(edges).collect()} == {("u000", 150)}

@@ -26,8 +26,8 @@ def test_golden_flagged_windows(spark):
     scored = scored.withColumn("_t", F.timestamp_millis("event_timestamp"))
     rows = {tuple(r) for r in TO.flagged(TO.post_windows(scored, time_col="_t")).collect()}
     assert rows == {
-        ("post_456", "2023-12-19T16:00:00.000Z", "2023-12-19T16:04:00.000Z", 5, 3, 0.6, True),
-        ("post_789", "2023-12-19T16:05:00.000Z", "2023-12-19T16:09:00.000Z", 5, 3, 0.6, True),
+        ("clip_a", "2026-03-02T12:00:00.000Z", "2026-03-02T12:03:00.000Z", 4, 2, 0.5, True),
+        ("clip_b", "2026-03-02T12:05:00.000Z", "2026-03-02T12:07:00.000Z", 3, 1, 1 / 3, True),
     }
 
 
