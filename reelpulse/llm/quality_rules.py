@@ -151,13 +151,15 @@ def learn_rules(
     sizes = {r["bad"]: r["count"] for r in rest.groupBy("bad").count().collect()}
     if len(sizes) < 2:
         return []
-    shares = [(i + 0.5) / thresholds for i in range(thresholds)]
+    shares = [i / thresholds for i in range(thresholds + 1)]
     rules: list[Rule] = []
     while len(rules) < most_rules:
-        # Thresholds from the rejected rows that are left, where the differences lie.
-        quantiles = rest.where("bad").agg(*(F.percentile_approx(F.expr(e), shares).alias(n) for n, e in MEASURES.items())).first()
-        cuts = {name: sorted(set(quantiles[name] or [])) for name in MEASURES}
-        if not any(cuts.values()):
+        # Thresholds lie halfway between quantiles of the rejected and of the kept rows.
+        quantile = lambda e, bad: F.percentile_approx(F.when(F.col("bad") == bad, F.expr(e)), shares)
+        row = rest.agg(*(F.concat(*(F.coalesce(quantile(e, bad), F.array()) for bad in (True, False))) for e in MEASURES.values())).first()
+        levels = {name: sorted(set(values)) for name, values in zip(MEASURES, row)}
+        cuts = {name: [(a + b) / 2 for a, b in zip(v, v[1:])] for name, v in levels.items() if len(v) > 1}
+        if not cuts:
             break
         rule: Rule = ()
         while len(rule) < most_conditions:
