@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import ALPHANUMERIC, sequences, slices, words_of
+from reelpulse.llm.wordarrays import ALPHANUMERIC, sequences, slices, small_batches, words_of
 from reelpulse.session import ensure_checkpoint_dir
 
 SEED = 5
@@ -88,6 +88,7 @@ def contaminated(
     """
     kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     ensure_checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
     items = (
         benchmark.select("item_id", F.lower("text").alias("text"))
         .mapInArrow(lambda batches: _seeds(batches, seed), f"item_id {item_kind}, item array<long>, seeds array<long>")

@@ -8,8 +8,10 @@ tokenizer gives for the whole text; tests compare them.
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,17 @@ from reelpulse.llm.wordarrays import byte_class, words_of
 _BLANKS = byte_class(" \n")
 _AFTER_SPACE = np.uint64(0x5851F42D4C957F2D)
 #: Distinct stretches that a worker keeps; beyond it starts anew, which costs time only.
-KEPT = 3_000_000
+KEPT = 600_000
+#: A word of letters, after a space or not, with marks behind it that never join with letters.
+_PLAIN = re.compile(r"( ?)([^\W\d_]+)([.,!?;:\"()*#$%&|<>=+/-]*)").fullmatch
+
+
+@cache
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it can be seen, else one from 256 on."""
+    seen = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) if b in seen else chr(256 + hidden.index(b)) for b in range(256)}
 
 
 class Encoded(NamedTuple):
@@ -42,12 +54,38 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = len(self._encode([" "])[0]) > 0
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = self._encode(["A"]) == self._encode(["a"])
+        self.marks: dict[str, list[int]] = {"": []}
+        added = "".join("|" + re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.unsettled = re.compile(rf"^ ?[^\S ]|\s$|^  {added}").search
         self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _stretches(self, texts: list[str]) -> list[list[int]]:
+        """The ids of stretches.  Plain words go straight to the vocabulary's merges, which takes a third of the time."""
+        out: list[list[int] | None] = []
+        merge, letters = self.tokenizer.model.tokenize, _byte_letters()
+        for text in texts:
+            found = _PLAIN(text)
+            if found is None or not (word := found[2]).isalpha() or not word.isascii() and ("\u03a3" in word or not is_normalized("NFC", word)):
+                out.append(None)
+                continue
+            if self.lowers:
+                word = word.lower()
+            elif found[1]:
+                word = " " + word
+            if (marks := self.marks.get(found[3])) is None:
+                marks = self.marks[found[3]] = self._encode([found[3]])[0]
+            if found[1] or not word.isascii():
+                word = word.encode().decode("latin-1").translate(letters)
+            out.append([t.id for t in merge(word)] + marks)
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._encode([texts[i] for i in rest])):
+            out[i] = ids
+        return out
+
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
         self.blanks: dict[bytes, int] = {}
@@ -58,7 +96,7 @@ class TextEncoder:
 
     def _add(self, stretches: list[str]) -> int:
         """Encode and store stretches; the number of the first."""
-        ids = self._encode(stretches)
+        ids = self._stretches(stretches)
         sizes = np.fromiter(map(len, ids), np.int32, len(ids))
         flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
         number, end = self.entries, self.entries + len(ids)
@@ -70,12 +108,7 @@ class TextEncoder:
         self.begin[number:end] = self.stored + np.cumsum(sizes) - sizes
         self.size[number:end] = sizes
         # Blanks of other kinds at an edge join those beside them, and so may added tokens.
-        self.odd[number:end] = [
-            (s[1:] if s[:1] == " " else s).strip() != (s[1:] if s[:1] == " " else s) or any(a in s for a in self.added)
-            if s.strip(" \n")
-            else False
-            for s in stretches
-        ]
+        self.odd[number:end] = [bool(s.strip(" \n")) and self.unsettled(s) is not None for s in stretches]
         self.stored += len(flat)
         self.entries = end
         return number

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import slices, words_of
+from reelpulse.llm.wordarrays import slices, small_batches, words_of
 from reelpulse.session import work_path
 
 STATES = 1024
@@ -178,6 +178,7 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES, block: int
     base_score (log10 probability by word shares alone) and score (that of the automaton).
     """
     spark = docs.sparkSession
+    small_batches(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
     path = work_path(spark, "language-model")
     _blocks(docs.withColumn("train", F.coalesce(train, F.lit(False))), block).write.option("compression", "zstd").parquet(f"{path}/blocks")

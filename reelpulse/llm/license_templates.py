@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelpulse.llm.wordarrays import ALPHANUMERIC, sequences, slices, words_of
+from reelpulse.llm.wordarrays import ALPHANUMERIC, sequences, slices, small_batches, words_of
 
 #: Phrases that name a licence, and their labels.
 PHRASES = {
@@ -140,6 +140,7 @@ def license_marks(docs: DataFrame) -> DataFrame:
     labels adds those of matching templates.  score is 1 if a template matches, 0.5 if only
     a phrase stands there, else 0.
     """
+    small_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import mixed, sequences, slices, words_of
+from reelpulse.llm.wordarrays import mixed, sequences, slices, small_batches, words_of
 from reelpulse.operators.components import component_labels
 from reelpulse.session import ensure_checkpoint_dir
 
@@ -81,6 +81,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, coordina
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    small_batches(spark)
     matches = least_matches(percent, coordinates)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 

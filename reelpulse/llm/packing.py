@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.llm.encoding import encoder, with_end
-from reelpulse.llm.wordarrays import slices
+from reelpulse.llm.wordarrays import slices, small_batches
 from reelpulse.session import ensure_checkpoint_dir
 
 
@@ -84,6 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     ``docs`` has ``doc_id`` and ``text``.  Returns doc_id, piece, start (its document's
     ids before it), length and ids (little-endian unsigned 32-bit).
     """
+    small_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

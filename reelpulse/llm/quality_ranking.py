@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import sequences, slices, text_bytes, words_of
+from reelpulse.llm.wordarrays import sequences, slices, small_batches, text_bytes, words_of
 
 #: Labelled documents of each kind to learn from, at most; the first by a hash of doc_id.
 LEARNED_FROM = 10_000
@@ -98,6 +98,7 @@ def fit_ranking(measures: np.ndarray, good: np.ndarray, bad_share: float, ridge:
 
 def learn_ranking(docs: DataFrame, labels: DataFrame, most: int = LEARNED_FROM) -> Ranking:
     """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs``; ``most`` bounds the rows of each kind."""
+    small_batches(docs.sparkSession)
     labels = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("_doc"), "quality")
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     if len(counts) < 2:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import Words, sequences, slices, words_of
+from reelpulse.llm.wordarrays import Words, sequences, slices, small_batches, words_of
 from reelpulse.session import ensure_checkpoint_dir
 
 K = 16
@@ -62,6 +62,7 @@ def _pieces(words: Words, length: int, k: int) -> tuple[np.ndarray, ...]:
 def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     """For each document that repeats earlier ones: doc_id and spans, a list of (first word, end)."""
     ensure_checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

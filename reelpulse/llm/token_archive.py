@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.llm.encoding import encoder, with_end
-from reelpulse.llm.wordarrays import slices
+from reelpulse.llm.wordarrays import slices, small_batches
 from reelpulse.session import ensure_checkpoint_dir
 
 BITS = 20
@@ -113,6 +113,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -
     """Encode ``text``, end each document with ``end_id`` and write the archive to a new folder."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    small_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Ranges of doc_id, cut at quantiles; sampling the encoded rows would encode them twice.

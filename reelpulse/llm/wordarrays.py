@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Text handled at once, in bytes.
 SLICE_BYTES = 2 << 20
@@ -159,3 +160,13 @@ def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_BYTES) -
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
         yield batch.slice(first, last - first)
         first = last
+
+
+def small_batches(spark: SparkSession, most: int = 4 * SLICE_BYTES) -> None:
+    """Have Spark hand texts to Python in batches of at most so many bytes, or one row.
+
+    Its own default is many times that, and each task holds several copies of a batch.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) != str(most):
+        spark.conf.set(setting, str(most))
