@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Text handled at once, in bytes.
-SLICE_BYTES = 2 << 20
-_PIECE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 19
+_PIECE_BYTES = 1 << 18
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = 0xD1342543DE82EF95
 
@@ -162,7 +162,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_BYTES) -
         first = last
 
 
-def small_batches(spark: SparkSession, most: int = 4 * SLICE_BYTES) -> None:
+def small_batches(spark: SparkSession, most: int = 8 * SLICE_BYTES) -> None:
     """Have Spark hand texts to Python in batches of at most so many bytes, or one row.
 
     Its own default is many times that, and each task holds several copies of a batch.
