@@ -16,14 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Grammar of a JSON number (RFC 8259), anchored: whole part, fraction and exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+# Grammar of a JSON number (RFC 8259), anchored.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+PLAIN_INTEGER = r"^-?(0|[1-9][0-9]*)(\.0+)?\z"
 # A number with an exponent as a whole JSON value.
 EXPONENT_VALUE = r"([:,\[][ \t\n\r]*)(-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+)(?=[ \t\n\r]*[,}\]])"
 # JSON insignificant white space before the root value, then an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
-LONG_MIN = -(2 ** 63)
-LONG_MAX = 2 ** 63 - 1
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -54,30 +53,24 @@ def string_ok(kind: Column) -> Column:
     return kind == F.lit("STRING")
 
 
-def is_integral(text: Column) -> Column:
-    """Whether a JSON number is an integer, from its digits: no fraction is left after the exponent."""
-    part = lambda group: F.regexp_extract(text, JSON_NUMBER, group)
-    digits = F.concat(part(1), part(2))
-    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    exponent = F.coalesce(part(3).try_cast("int"), F.lit(0))
-    return text.rlike(JSON_NUMBER) & ((zeros == F.length(digits)) | (exponent - F.length(part(2)) + zeros >= 0))
+def number_text(node: Column, written: Column) -> Column:
+    """The text of a field that may hold a number.
+
+    A number with an exponent was parsed as a double, so ``written`` gives its text in the payload.
+    """
+    text = F.try_variant_get(node, "$", "string")
+    return F.when(F.schema_of_variant(node) == "DOUBLE", F.coalesce(written, text)).otherwise(text)
 
 
-def long_value(node: Column, kind: Column, written: Column) -> Column:
-    """A field as BIGINT when it holds an integral value in range, else NULL.
+def long_value(text: Column, kind: Column) -> Column:
+    """A field as BIGINT when it is a number, or a string holding one, that is integral and in range.
 
-    Plain JSON integers take a fast path.  Decimals and numeric strings are judged by
-    their text.  A number with an exponent was parsed as a double, so ``written`` gives its
-    text in the payload.
+    Without an exponent the digits tell; with one, rounding must not change the value.
     """
-    text = F.when(kind == "DOUBLE", F.coalesce(written, F.try_variant_get(node, "$", "string"))).otherwise(
-        F.try_variant_get(node, "$", "string")
-    )
-    exact = F.when(is_integral(text), text.try_cast("decimal(38,0)"))
-    slow = F.when(exact.between(F.lit(LONG_MIN).cast("decimal(38,0)"), F.lit(LONG_MAX).cast("decimal(38,0)")), exact.cast("bigint"))
-    return F.when(kind == "BIGINT", F.try_variant_get(node, "$", "bigint")).when(
-        kind.startswith("DECIMAL") | kind.isin("DOUBLE", "STRING"), slow
-    )
+    exact = text.try_cast("decimal(38,0)")
+    unchanged = text.rlike(JSON_NUMBER) & text.rlike("[eE]") & (exact.cast("double") == text.try_cast("double"))
+    numeric = ~kind.isin("BOOLEAN", "OBJECT", "ARRAY") & (text.rlike(PLAIN_INTEGER) | unchanged)
+    return F.when(numeric, exact.try_cast("bigint"))
 
 
 PARSED = "_json"
@@ -103,6 +96,13 @@ def decode_frame(df, fields, keep: list[str]):
         *keep, "_single",
         *[F.try_variant_get(F.col(PARSED), f"$.{name}", "variant").alias(NODE + name) for name, _ in fields],
     )
+    quoted = F.try_parse_json(F.regexp_replace(data, EXPONENT_VALUE, '$1"$2"'))
+    texts = {
+        name: number_text(F.col(NODE + name), F.try_variant_get(quoted, f"$.{name}", "string")).alias(f"_text_{name}")
+        for name, kind_name in fields
+        if kind_name != "string"
+    }
+    nodes = nodes.select("*", *texts.values())
     values, missing, bad = [], [], []
     for name, kind_name in fields:
         node = F.col(NODE + name)
@@ -112,8 +112,7 @@ def decode_frame(df, fields, keep: list[str]):
             values.append(F.when(string_ok(kind), F.try_variant_get(node, "$", "string")).alias(name))
             bad.append(~string_ok(kind))
         else:
-            quoted = F.try_parse_json(F.regexp_replace(data, EXPONENT_VALUE, '$1"$2"'))
-            value = long_value(node, kind, F.try_variant_get(quoted, f"$.{name}", "string"))
+            value = long_value(F.col(f"_text_{name}"), kind)
             values.append(value.alias(name))
             bad.append(value.isNull())
     reason = (
