@@ -82,7 +82,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     """Encode documents, end each with ``end_id`` and cut those longer than a sequence.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns doc_id, piece, start (its document's
-    ids before it), length and ids (little-endian unsigned 32-bit).
+    ids before it), length, ids (little-endian unsigned 32-bit), and task and place, which
+    number the pieces of each length.  One Python worker a task does both, as each worker
+    keeps an encoder in memory.
     """
     small_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -104,10 +106,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
                 ["doc_id", "piece", "start", "length", "ids"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _numbered(cut(batches)),
+        f"doc_id {kind}, piece int, start long, length long, ids binary, task int, place long",
+    )
 
 
-def _ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the pieces of each length within this partition."""
     task = TaskContext.get().partitionId()
     seen: dict[int, int] = {}
@@ -121,23 +126,22 @@ def _ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen.update(zip(values.tolist(), (base + counts).tolist()))
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(np.full(len(length), task, np.int32)), pa.array(rank)],
-            [*batch.schema.names, "_task", "_place"],
+            [*batch.schema.names, "task", "place"],
         )
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
+    """Put ``sequence_id`` and ``offset`` for ``task`` and ``place`` in pieces of ``token_pieces``.
 
     The pieces are stored once in the checkpoint folder, so that ranks stay as they are
     when an executor is lost.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ranked = pieces.mapInArrow(_ranked, f"{kinds}, _task int, _place long").checkpoint()
-    counts = ranked.groupBy("length", "_task").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("length", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    pieces = pieces.checkpoint()
+    counts = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("length", "task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     slots = spark.createDataFrame(
         best_fit_plan(histogram, capacity),
@@ -145,12 +149,12 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     )
     nth = F.col("_rank") - F.col("_first")
     return (
-        ranked.join(bases, ["length", "_task"])
-        .withColumn("_rank", F.col("_base") + F.col("_place"))
+        pieces.join(bases, ["length", "task"])
+        .withColumn("_rank", F.col("_base") + F.col("place"))
         # The plan's size depends on the capacity alone.
         .join(F.broadcast(slots), (F.col("length") == F.col("_length")) & (nth >= 0) & (nth < F.col("_count")))
         .select(
-            *(F.col(f"`{c}`") for c in pieces.columns),
+            *(F.col(f"`{c}`") for c in pieces.columns if c not in ("task", "place")),
             (F.col("_sequence") + F.floor(nth / F.col("_each"))).cast("long").alias("sequence_id"),
             (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"),
         )
