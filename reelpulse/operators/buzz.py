@@ -12,10 +12,10 @@ commenting twice counts twice and a duplicated edge line counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions.timefmt import iso_from_millis, iso_now, ts_from_millis
+from reelpulse.functions.timefmt import FIRST_MS, LAST_MS, iso_from_millis, iso_now, ts_from_millis
 from reelpulse.operators.ordering import running_position
 
 LIKE = "like"
@@ -29,6 +29,7 @@ DEFAULT_BUCKET_MS = 3_600_000
 # (code point order), then message id; duplicate edge lines tie and take
 # consecutive places, broken by their line identity for determinism.
 CONTRIBUTION_ORDER = ("event_timestamp", "event_id", "message_id", "source_file", "line_no")
+DATED_ORDER = ("event_timestamp", "event_id", "message_id", "friendship_id")
 
 
 def is_quality(event_type: Column, watch_time_ms: Column, min_watch_ms: int = MIN_WATCH_MS) -> Column:
@@ -58,6 +59,22 @@ def fan_out(quality: DataFrame, edges: DataFrame) -> DataFrame:
     return quality.join(e, "actor_id", "inner")
 
 
+def dated_contributions(quality: DataFrame, friendships: DataFrame) -> DataFrame:
+    """One contribution per quality interaction and friendship that lasts at its event time.
+
+    A friendship begins at ``created_at`` and ends before ``removed_at``, if ever.  Each spell
+    counts, also overlapping ones of one pair.
+    """
+    spells = friendships.select(
+        "friendship_id", "actor_id", F.col("friend_id").alias("viewer_id"),
+        *(F.ceil(F.unix_micros(c) / 1000).alias(f"_{c}") for c in ("created_at", "removed_at")),
+    ).where("_removed_at IS NULL OR _removed_at > _created_at")
+    lasts = "event_timestamp >= _created_at AND (_removed_at IS NULL OR event_timestamp < _removed_at)"
+    return quality.join(spells, "actor_id").where(lasts).select(
+        "message_id", "friendship_id", "viewer_id", "reel_id", "actor_id", "event_id", "event_timestamp"
+    )
+
+
 def contributions(quality: DataFrame, edges: DataFrame) -> DataFrame:
     """Fan-out rows with the columns the buzz state needs."""
     return fan_out(quality, edges).select(
@@ -66,7 +83,9 @@ def contributions(quality: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def running_counts(contribs: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def running_counts(
+    contribs: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, order: tuple[str, ...] = CONTRIBUTION_ORDER
+) -> DataFrame:
     """Every contribution with its 1-based position ``n`` in its (viewer, reel).
 
     This is the table form of the job's keyed running counter: position ``n``
@@ -74,7 +93,7 @@ def running_counts(contribs: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> D
     """
     bucket = F.floor(F.col("event_timestamp") / F.lit(bucket_ms))
     return running_position(
-        contribs, ["viewer_id", "reel_id"], list(CONTRIBUTION_ORDER), bucket, name="n"
+        contribs, ["viewer_id", "reel_id"], list(order), bucket, name="n"
     )
 
 
@@ -118,6 +137,47 @@ def count_notifications(counts: DataFrame, threshold: int = BUZZ_THRESHOLD) -> D
     )
 
 
+def hourly_notifications(contribs: DataFrame) -> DataFrame:
+    """Notifications per reel and UTC hour of the events that trigger them.
+
+    All contributions of a key but its earliest trigger one, so counts per hour tell, less
+    one in the first hour; no contribution needs its place.  Times outside the years 1 to
+    9999 share a null hour.
+    """
+    hour_ms = 3_600_000
+    key = Window.partitionBy("viewer_id", "reel_id")
+    hour = F.expr(f"event_timestamp div {hour_ms} - IF(event_timestamp % {hour_ms} < 0, 1, 0)")
+    per_viewer = (
+        contribs.groupBy("viewer_id", "reel_id", hour.alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("n", F.col("n") - F.when(F.col("_hour") == F.min("_hour").over(key), 1).otherwise(0))
+        # Hours of extreme times don't fit in milliseconds, so the bounds are compared in hours.
+        .withColumn("hour", F.when(F.col("_hour").between(FIRST_MS // hour_ms, LAST_MS // hour_ms), F.timestamp_seconds(F.col("_hour") * 3600)))
+        .groupBy("reel_id", "hour", "viewer_id")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 0")
+    )
+    return per_viewer.groupBy("reel_id", "hour").agg(
+        F.sum("n").alias("notifications"), F.count(F.lit(1)).alias("viewers"), F.max("n").alias("max_per_viewer")
+    )
+
+
+def conversions(counted: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per reel, the notified viewers and how many interacted with it before or only after that.
+
+    ``counted`` has running counts; a viewer is notified when theirs reaches two.
+    """
+    own = interactions.groupBy(F.col("actor_id").alias("viewer_id"), "reel_id").agg(F.min("event_timestamp").alias("_own"))
+    alerts = counted.where(F.col("n") == BUZZ_THRESHOLD).select("viewer_id", "reel_id", F.col("event_timestamp").alias("_alert"))
+    per_reel = alerts.join(own, ["viewer_id", "reel_id"], "left").groupBy("reel_id").agg(
+        F.count(F.lit(1)).alias("notified"),
+        F.count_if(F.col("_own") <= F.col("_alert")).alias("already_engaged"),
+        F.count_if(F.col("_own") > F.col("_alert")).alias("converted"),
+    )
+    open_to_it = F.nullif(F.col("notified") - F.col("already_engaged"), F.lit(0))
+    return per_reel.withColumn("conversion_ratio", F.col("converted") / open_to_it)
+
+
 def alert_line(viewer: Column, count: Column, reel: Column) -> Column:
     """The human-readable alert of one notification."""
     return F.format_string(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelpulse.operators.buzz import is_quality
 
 
-
 def is_like() -> F.Column:
     return F.col("event_type") == F.lit("like")
 
@@ -38,3 +37,19 @@ def exact_lower_median(values: DataFrame, key: str, value: str) -> DataFrame:
     return ranked.where(F.col("_cum") * 2 >= F.col("_n")).groupBy(key).agg(
         F.min(value).alias("median")
     )
+
+
+def daily_retention(interactions: DataFrame) -> DataFrame:
+    """Cohorts of actors by the first UTC day they published on, and how many return on each later day."""
+    days = interactions.select("actor_id", F.to_date("publish_time").alias("day")).distinct()
+    cohort = F.min("day").over(Window.partitionBy("actor_id")).alias("cohort_day")
+    active = (
+        days.select("day", cohort)
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset"))
+        .agg(F.count(F.lit(1)).alias("active_actors"))
+    )
+    # All of a cohort are active on its first day.
+    size = F.max("active_actors").over(Window.partitionBy("cohort_day"))
+    return active.select(
+        "cohort_day", "day_offset", size.alias("cohort_size"), "active_actors", (F.col("active_actors") / size).alias("retention")
+    )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.timefmt import ts_from_millis
 from reelpulse.operators import buzz as B
+from reelpulse.plans.messages import decode_interactions
 from reelpulse.plans.sqlparts import FANOUT_CTE, QUALITY_INTERACTIONS_CTE, RUNNING_COUNTS_CTE, GRAPH_EDGES_CTE
 from reelpulse.schemas import INTERACTION_FIELDS
 from reelpulse.sources import graph as G
 from reelpulse.sources import messages as M
-from reelpulse.sources.tables import GRAPH_LINES, INTERACTIONS, read_table
+from reelpulse.sources.tables import FRIENDSHIPS, GRAPH_LINES, INTERACTIONS, read_table
 
 
 def quality_interactions(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -188,3 +189,49 @@ REEL_FRIEND_REACH_SQL = f"""WITH {FANOUT_CTE},
 SELECT r.reel_id, r.interactions::BIGINT AS interactions, r.actors::BIGINT AS actors,
        coalesce(f.contributions, 0)::BIGINT AS contributions, coalesce(f.viewers, 0)::BIGINT AS viewers
 FROM r LEFT JOIN f USING (reel_id)"""
+
+
+def buzz_notifications_dated_graph(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Buzz notifications to those who were the actor's friends when the interaction happened."""
+    friendships = read_table(spark, warehouse, FRIENDSHIPS)
+    contribs = B.dated_contributions(quality_interactions(spark, warehouse), friendships)
+    return B.notifications(B.running_counts(contribs, order=B.DATED_ORDER), clock="event")
+
+
+BUZZ_NOTIFICATIONS_DATED_GRAPH_SQL = f"""WITH {QUALITY_INTERACTIONS_CTE},
+  c AS (SELECT f.friend_id AS viewer_id, q.reel_id, q.event_timestamp AS ms, row_number() OVER (
+               PARTITION BY f.friend_id, q.reel_id ORDER BY q.event_timestamp) AS n
+        FROM quality_interactions q JOIN friendships f ON f.actor_id = q.actor_id
+         AND epoch_us(f.created_at) <= q.event_timestamp::HUGEINT * 1000
+         AND (f.removed_at IS NULL OR q.event_timestamp::HUGEINT * 1000 < epoch_us(f.removed_at)))
+SELECT viewer_id, reel_id, n::INTEGER AS unique_friend_likes,
+       strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS buzz_session_ended_at
+FROM c WHERE n >= 2"""
+
+
+def buzz_notifications_hourly(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per reel and hour of the triggering event: notifications, viewers and the most that one viewer gets."""
+    return B.hourly_notifications(friend_fanout(spark, warehouse))
+
+
+BUZZ_NOTIFICATIONS_HOURLY_SQL = f"""WITH {RUNNING_COUNTS_CTE},
+  v AS (SELECT reel_id, viewer_id, date_trunc('hour', make_timestamp(event_timestamp * 1000)) AS hour, count(*) AS n
+        FROM buzz_running WHERE n >= 2 GROUP BY ALL)
+SELECT reel_id, hour, sum(n)::BIGINT AS notifications, count(*)::BIGINT AS viewers, max(n)::BIGINT AS max_per_viewer
+FROM v GROUP BY ALL"""
+
+
+def buzz_conversion_by_reel(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per reel, how many notified viewers first interacted with it after their first notification."""
+    counted = B.running_counts(friend_fanout(spark, warehouse))
+    return B.conversions(counted, decode_interactions(spark, warehouse))
+
+
+BUZZ_CONVERSION_BY_REEL_SQL = f"""WITH {RUNNING_COUNTS_CTE},
+  own AS (SELECT actor_id, reel_id, min(event_timestamp) AS first FROM decoded_interactions GROUP BY ALL),
+  v AS (SELECT b.reel_id, o.first <= b.event_timestamp AS before
+        FROM buzz_running b LEFT JOIN own o ON o.actor_id = b.viewer_id AND o.reel_id = b.reel_id WHERE b.n = 2)
+SELECT reel_id, count(*)::BIGINT AS notified, count(*) FILTER (before)::BIGINT AS already_engaged,
+       count(*) FILTER (NOT before)::BIGINT AS converted,
+       count(*) FILTER (NOT before)::DOUBLE / nullif(count(*) - count(*) FILTER (before), 0) AS conversion_ratio
+FROM v GROUP BY reel_id"""

@@ -169,3 +169,20 @@ LATE_INTERACTIONS_SQL = f"""WITH {DECODED_INTERACTIONS_CTE},
 SELECT message_id, event_id, event_type, reel_id, make_timestamp(event_timestamp * 1000) AS event_time,
        publish_time, floor(lag / 1000)::BIGINT AS lag_ms
 FROM l WHERE lag > 600000000"""
+
+
+def comment_dead_letter_origins(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Comments received and rejected per sender origin and schema version."""
+    return M.reject_origins(comment_messages(spark, warehouse), COMMENT_FIELDS)
+
+
+COMMENT_DEAD_LETTER_ORIGINS_SQL = f"""WITH {COMMENT_OUTCOME_CTE},
+  a AS (SELECT DISTINCT message_id, CASE WHEN json_valid(attributes) THEN attributes END AS hints FROM comment_messages),
+  h AS (SELECT message_id, CASE WHEN json_type(hints, '$.origin') = 'VARCHAR' THEN hints ->> '$.origin' END AS origin,
+               CASE WHEN json_type(hints, '$.schema_version') = 'VARCHAR' THEN hints ->> '$.schema_version' END AS schema_version
+        FROM a)
+SELECT origin, schema_version, count(*)::BIGINT AS messages, count(reason)::BIGINT AS rejected,
+       count(*) FILTER (reason = 'malformed')::BIGINT AS malformed,
+       count(*) FILTER (reason = 'missing_field')::BIGINT AS missing_field,
+       count(*) FILTER (reason = 'bad_type')::BIGINT AS bad_type, count(reason)::DOUBLE / count(*) AS rejected_ratio
+FROM h JOIN comment_messages_outcome USING (message_id) GROUP BY ALL"""

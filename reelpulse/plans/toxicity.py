@@ -170,3 +170,32 @@ SELECT c.author_id, c.comments::BIGINT AS comments, c.toxic_comments::BIGINT AS
        c.toxic_comments::DOUBLE / c.comments AS toxicity_ratio, c.posts::BIGINT AS posts,
        coalesce(f.flagged_windows, 0)::BIGINT AS flagged_windows
 FROM c LEFT JOIN f USING (author_id)"""
+
+
+def creator_toxicity_daily(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per creator and UTC day of publishing: comments on their reels, toxic share and flagged windows.
+
+    Five-minute windows never span two days, so days are summed from them.
+    """
+    windows = scored_comments(spark, warehouse).groupBy("post_id", F.window("publish_time", TO.WINDOW).alias("window")).agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("is_toxic").alias("toxic_comments")
+    )
+    owners = reels_latest(spark, warehouse).select(F.col("reel_id").alias("post_id"), "author_id")
+    days = windows.join(owners, "post_id").groupBy("author_id", F.to_date("window.start").alias("day")).agg(
+        F.sum("comments").alias("comments"),
+        F.sum("toxic_comments").alias("toxic_comments"),
+        F.count_if(F.col("toxic_comments") / F.col("comments") > TO.FLAG_RATIO).alias("flagged_windows"),
+    )
+    ratio = (F.col("toxic_comments") / F.col("comments")).alias("toxicity_ratio")
+    return days.select("author_id", "day", "comments", "toxic_comments", ratio, "flagged_windows")
+
+
+CREATOR_TOXICITY_DAILY_SQL = f"""WITH {SCORED_COMMENTS_CTE}, {REELS_LATEST_CTE},
+  t AS (SELECT r.author_id, c.post_id, CAST(c.publish_time AS DATE) AS day, c.is_toxic,
+               time_bucket(INTERVAL 5 MINUTE, c.publish_time) AS part
+        FROM toxicity c JOIN reels_latest r ON r.reel_id = c.post_id),
+  f AS (SELECT author_id, day, post_id, part FROM t GROUP BY ALL HAVING count_if(is_toxic)::DOUBLE / count(*) > 3e-1),
+  w AS (SELECT author_id, day, count(*) AS flagged_windows FROM f GROUP BY ALL)
+SELECT t.author_id, t.day, count(*)::BIGINT AS comments, count_if(is_toxic)::BIGINT AS toxic_comments,
+       count_if(is_toxic)::DOUBLE / count(*) AS toxicity_ratio, coalesce(any_value(flagged_windows), 0)::BIGINT AS flagged_windows
+FROM t LEFT JOIN w USING (author_id, day) GROUP BY t.author_id, t.day"""

@@ -15,10 +15,19 @@ the result, and the shuffle only carries rows that survive the filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.json_codec import decode_frame, encode_object
+from reelpulse.functions.json_codec import (
+    BAD_TYPE,
+    MALFORMED,
+    MISSING_FIELD,
+    decode_frame,
+    encode_object,
+    is_object,
+    parse,
+    string_ok,
+)
 from reelpulse.schemas import COMMENT_FIELDS, INTERACTION_FIELDS
 
 REASON = "_reject_reason"
@@ -95,6 +104,30 @@ def outcomes(messages: DataFrame, fields) -> DataFrame:
     )
 
 
+def reject_origins(messages: DataFrame, fields) -> DataFrame:
+    """Messages and rejects for each sender origin and schema version that the attributes name.
+
+    A hint is null unless the attributes are a JSON object that holds a string under its name.
+    """
+    decoded = decode_frame(messages, fields, keep=["message_id", "data", "attributes"]).select(
+        "message_id", "attributes", F.col(REASON).alias("reason")
+    ).distinct()
+    hints = decoded.select("reason", "attributes", parse(F.col("attributes")).alias("_hints"))
+
+    def hint(name: str) -> Column:
+        node = F.try_variant_get("_hints", f"$.{name}", "variant")
+        held = is_object(F.col("attributes"), F.col("_hints")) & string_ok(F.schema_of_variant(node))
+        return F.when(held, F.try_variant_get("_hints", f"$.{name}", "string")).alias(name)
+
+    reasons = (MALFORMED, MISSING_FIELD, BAD_TYPE)
+    out = hints.select("reason", hint("origin"), hint("schema_version")).groupBy("origin", "schema_version").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("reason").alias("rejected"),
+        *(F.count_if(F.col("reason") == r).alias(r) for r in reasons),
+    )
+    return out.withColumn("rejected_ratio", F.col("rejected") / F.col("messages"))
+
+
 def encode(records: DataFrame, fields) -> DataFrame:
     """Typed records back to JSON message text, for republishing or replay."""
     return records.select("message_id", encode_object(fields).alias("value"))

@@ -11,6 +11,7 @@ COMMENTS = "comment_messages"
 GRAPH_LINES = "graph_lines"
 REELS = "reels"
 MODERATION_LABELS = "moderation_labels"
+FRIENDSHIPS = "friendships"
 
 
 def table_path(warehouse: str, name: str) -> str:

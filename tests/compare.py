@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("interaction_messages", "comment_messages", "graph_lines", "reels", "moderation_labels")
+TABLES = ("interaction_messages", "comment_messages", "graph_lines", "reels", "moderation_labels", "friendships")
 
 
 def data_dir() -> str:
