@@ -7,7 +7,8 @@ that share a window share its anchor, hence the pieces of an anchor tell all:
 
 * pieces with equal words are one path; all but the first document lose it;
 * where an anchor has several different pieces, the graph branches.  Only there are
-  single windows compared, once for each distinct piece.
+  single windows compared, once for each distinct piece.  What an earlier document has
+  of them goes from all places where the piece's first document holds it.
 
 Joins run over pieces and never over pairs of documents, so a passage that any number
 of documents share costs each of them a few rows.  Words are compared by 64-bit hashes,
@@ -88,8 +89,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     ).where("earliest < latest")
     shared = paths.join(anchors, "anchor").checkpoint()
     # Copies of a path piece: every document but the first loses it.
-    copied = shared.where("first.doc_id < last").select("anchor", "whole", F.col("first.doc_id").alias("_keeper"))
-    whole = found.join(copied, ["anchor", "whole"]).where("doc_id > _keeper").select("doc_id", "start", "n")
+    copied = shared.where("first.doc_id < last").select(
+        "anchor", "whole", F.col("first.doc_id").alias("_first"), F.lit(None).cast("array<int>").alias("_offsets")
+    )
     # Branches: the windows of each distinct piece, from the first document that has it.
     branching = shared.where("branches > 1").groupBy(F.col("first.doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("first.start", "first.n", "anchor")).alias("_parts")
@@ -103,22 +105,38 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
             doc = np.repeat(np.arange(batch.num_rows), np.diff(parts.offsets.to_numpy()))
             start, n, anchor = (parts.flatten().field(i).to_numpy() for i in range(3))
             at = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            owner = np.repeat(doc, n)
+            owner, piece = np.repeat(doc, n), np.repeat(start, n)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(owner)), pa.array(at.astype(np.int32)),
+                    batch.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array((at - piece).astype(np.int32)),
                     pa.array(np.repeat(anchor, n)), pa.array(hashes[words.first[owner] + at].view(np.int64)),
                 ],
-                ["doc_id", "start", "anchor", "hash"],
+                ["doc_id", "start", "offset", "anchor", "hash"],
             )
 
     single = (
         docs.join(branching, docs["doc_id"] == branching["_doc"])
         .select("doc_id", "text", "_parts")
-        .mapInArrow(windows, "doc_id long, start int, anchor long, hash long")
+        .mapInArrow(windows, "doc_id long, start int, offset int, anchor long, hash long")
     )
     first = single.groupBy("anchor", "hash").agg(F.min("doc_id").alias("_keeper"), F.max("doc_id").alias("_last")).where("_keeper < _last")
-    lone = single.join(first, ["anchor", "hash"]).where("doc_id > _keeper").select("doc_id", "start", F.lit(1).alias("n"))
+    lone = (
+        single.join(first, ["anchor", "hash"])
+        .where("doc_id > _keeper")
+        .groupBy("anchor", F.struct("doc_id", "start").alias("_place"))
+        .agg(F.collect_list("offset").alias("_offsets"))
+    )
+    # Parts of a piece: its first document loses them wherever it holds the piece.
+    places = shared.where("branches > 1").select("anchor", "whole", F.struct("first.doc_id", "first.start").alias("_place"))
+    partly = places.join(lone, ["anchor", "_place"]).select("anchor", "whole", F.col("_place.doc_id").alias("_first"), "_offsets")
+    spans = F.when(F.col("_offsets").isNull(), F.array(F.struct("start", "n"))).otherwise(
+        F.transform("_offsets", lambda offset: F.struct((F.col("start") + offset).alias("start"), F.lit(1).alias("n")))
+    )
+    lost = (
+        found.join(copied.unionByName(partly), ["anchor", "whole"])
+        .where("IF(_offsets IS NULL, doc_id > _first, doc_id = _first)")
+        .select("doc_id", spans.alias("spans"))
+    )
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join spans that touch; a document's spans are as many as its words allow."""
@@ -136,9 +154,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.list_(pa.list_(pa.int32())))], ["doc_id", "spans"])
 
     return (
-        whole.unionByName(lone)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("spans"))
+        lost.groupBy("doc_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
         .mapInArrow(merged, "doc_id long, spans array<array<int>>")
     )
 

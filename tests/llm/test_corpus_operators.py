@@ -121,8 +121,25 @@ def test_coder_decodes_from_each_checkpoint():
         assert (coder.decode(stream, len(ids), states, places, i) == ids[begin:]).all()
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    texts = [*ODD_TEXTS, *(" ".join(random.Random(i).choice("ab") for _ in range(i % 60)) for i in range(200))]
+def passages_between_contexts():
+    """Texts that hold a passage several times between differing words, where earlier ones hold a part of it."""
+    for i in range(40):
+        passage = prose(i, 30, 10_000).split()
+        yield " ".join([*prose(100 + i, 5).split(), *passage[i % 10 : 16 + i % 14], *prose(200 + i, 5).split()])
+        yield " ".join(w for again in range(4) for w in [*prose(300 + 4 * i + again, 9).split(), *passage])
+
+
+@pytest.mark.parametrize(
+    "made",
+    [
+        [" ".join(random.Random(i).choice("ab") for _ in range(i % 60)) for i in range(200)],
+        [" ".join(draw.choice("ab") for _ in range(i % 60)) for i, draw in enumerate(map(random.Random, range(200)))],
+        list(passages_between_contexts()),
+    ],
+    ids=["one word", "two words", "passages between contexts"],
+)
+def test_repeated_passages_equal_brute_force(spark, made):
+    texts = [*ODD_TEXTS, *made]
     length, first = 12, {}
     for i, text in enumerate(texts):
         own = words(text)
