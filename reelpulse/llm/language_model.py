@@ -1,14 +1,14 @@
 """Score texts by a smoothed n-gram model, run as a weighted backoff automaton.
 
-A state stands for the word just read, for the ``STATES`` most frequent ones; a root state
-stands for all others.  A state has arcs, weighted by discounted probabilities, for the
-words that followed it in training, and one failure arc.  That one costs the state's
-backoff weight and leads to the root, which has an arc for every word: its smoothed share
-of the corpus.  A text is walked once from left to right, starting after an end.
+A state stands for the word just read.  It has an arc for each word that followed it in
+training, and one failure arc.  That one costs the state's backoff weight and leads to the
+root, which has an arc for every word: its smoothed share of the corpus.  Arcs get a
+discounted share of the state's occurrences, and their part of what discounts free.  A text
+is walked once from left to right, starting after an end.
 
-The root's arcs are as many as the corpus has words, so no task holds them all.  Texts are
-stored as blocks of word numbers, each with a dictionary of its own.  Dictionaries, not
-texts, are counted, joined with the corpus totals and brought back to their blocks.
+States and arcs grow with the corpus, so no task holds them all.  Texts are stored as
+blocks of word numbers, each with a dictionary of its own.  The words and word pairs of
+blocks, not texts, are counted, joined with the corpus totals and brought back.
 
 A text is its words and one end; null and empty texts are an end alone.  Repeated
 documents count as often as they occur.
@@ -17,7 +17,6 @@ documents count as often as they occur.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from reelpulse.llm.wordarrays import slices, small_batches, words_of
 from reelpulse.session import work_path
 
-STATES = 1024
 #: Taken from the count of each pair of words for those that never followed.
 DISCOUNT = 0.6
 #: Tokens in a block.
@@ -99,79 +97,35 @@ def _previous(states: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray
     return before
 
 
-@dataclass(frozen=True)
-class Automaton:
-    """States by word hash in ascending order; the last row and column of the arrays belong to all other words."""
-
-    words: np.ndarray
-    arcs: np.ndarray  # log10 weight of each arc, nan where a state has none
-    failure: np.ndarray  # log10 weight of each state's failure arc
-
-    @property
-    def root(self) -> int:
-        return len(self.words)
-
-    def states_of(self, words: np.ndarray) -> np.ndarray:
-        """The state that each word leads to."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, self.root)
-
-    def walk(self, states: np.ndarray, root_weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The summed weight of each text.
-
-        ``states`` are those its tokens lead to and ``root_weights`` the tokens' weights at the
-        root.  A word leads to its state from everywhere, so all steps of a walk are known at once.
-        """
-        before = _previous(states, lengths, int(self.states_of(np.array([END]))[0]))
-        arc = self.arcs[before, states]
-        weight = np.where(np.isnan(arc), self.failure[before] + root_weights, arc)
-        return np.add.reduceat(weight, np.cumsum(lengths) - lengths)
-
-
-def _automaton(blocks: DataFrame, vocabulary: DataFrame, total: int, distinct: int, states: int) -> Automaton:
-    """Count which states follow each other and smooth the counts; its size depends on ``states`` alone."""
-    top = vocabulary.where("n > 0").orderBy(F.desc("n"), "word").limit(states).toPandas()
-    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-    words = top["word"].to_numpy(np.int64).view(np.uint64)[order]
-    root = len(words)
-    bare = Automaton(words, np.full((root + 1, root + 1), np.nan), np.zeros(root + 1))
-
-    def followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((root + 1) ** 2, np.int64)
-        start = int(bare.states_of(np.array([END]))[0])
-        for batch in batches:
-            for i in range(batch.num_rows):
-                reached = bare.states_of(_numpy(batch, "words", i).view(np.uint64))[_numbers(batch, i)]
-                lengths = _numpy(batch, "lengths", i)
-                pairs = _previous(reached, lengths, start) * (root + 1) + reached
-                counts += np.bincount(pairs[np.repeat(_numpy(batch, "train", i).astype(bool), lengths)], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen // (root + 1)), pa.array(seen % (root + 1)), pa.array(counts[seen])], ["a", "b", "n"])
-
-    follow = (
-        blocks.select("words", "lengths", "train", "numbers")
-        .mapInArrow(followed, "a long, b long, n long")
-        .groupBy("a", "b").agg(F.sum("n").alias("n"))
-        .groupBy("a").agg(F.collect_list("b").alias("b"), F.collect_list("n").alias("n"))
-    )
-    counts = np.zeros((root + 1, root + 1))
-    for row in follow.collect():
-        counts[row["a"], row["b"]] = row["n"]
-    share = (top["n"].to_numpy(np.float64)[order] + 0.5) / (total + 0.5 * (distinct + 1))
-    after = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    arcs = np.full_like(counts, np.nan)
-    known = counts[:root, :root] > 0
-    chance = np.where(known, (counts[:root, :root] - DISCOUNT) / after[:root], 0)
-    arcs[:root, :root] = np.where(known, np.log10(np.where(known, chance, 1)), np.nan)
-    # What the arcs leave, spread over the words that have none.
-    failure = np.zeros(root + 1)
-    failure[:root] = np.log10(np.maximum(1 - chance.sum(axis=1), 1e-12) / np.maximum(1 - np.where(known, share, 0).sum(axis=1), 1e-12))
-    return Automaton(words, arcs, failure)
-
-
-def score_texts(docs: DataFrame, train: Column, states: int = STATES, block: int = BLOCK) -> DataFrame:
+def _arcs(block: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct arcs of a block (number of the word before, then of the word), that of each token, and their training counts."""
+    numbers, lengths = _numbers(block, row).astype(np.int64), _numpy(block, "lengths", row)
+    end = int(np.flatnonzero(_numpy(block, "words", row).view(np.uint64) == END)[0])
+    arcs, taken = np.unique(_previous(numbers, lengths, end) << 32 | numbers, return_inverse=True)
+    train = np.repeat(_numpy(block, "train", row).astype(bool), lengths)
+    return arcs, taken, np.bincount(taken[train], minlength=len(arcs))
+
+
+def _block_arcs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            (arcs, _, learned), words = _arcs(batch, i), _numpy(batch, "words", i)
+            columns = [np.full(len(arcs), batch.column("block")[i].as_py()), arcs, words[arcs >> 32], words[arcs & 0xFFFFFFFF], learned]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "place", "a", "b", "learned"])
+
+
+def arc_weights(together: np.ndarray, before: np.ndarray, followers: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 probability of words of these shares, each after a state.
+
+    The state was seen ``before`` times, ``together`` times with the word next, and had so many
+    distinct ``followers``.  A state that training lacks leaves the root's weight as it is.
+    """
+    seen = np.maximum(before, 1)
+    failure = np.where(before > 0, DISCOUNT * followers / seen, 1)
+    return np.log10(np.where(together > 0, together - DISCOUNT, 0) / seen + failure * share)
+
+
+def score_texts(docs: DataFrame, train: Column, block: int = BLOCK) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) where ``train`` holds, and score all.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens,
@@ -189,33 +143,48 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES, block: int
     )
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    automaton = _automaton(blocks, vocabulary, total, distinct, states)
-    held = spark.sparkContext.broadcast(automaton)
-    totals = (
-        entries.select("block", "place", F.col("words").alias("word"))
-        .join(vocabulary, "word")
-        .groupBy("block")
-        .agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals"))
+    pairs = blocks.select("block", "words", "lengths", "train", "numbers").mapInArrow(
+        _block_arcs, "block long, place long, a long, b long, learned long"
+    )
+    pairs.where("learned > 0").groupBy("a", "b").agg(F.sum("learned").alias("n")).select("a", F.xxhash64("a", "b").alias("arc"), "n").write.option(
+        "compression", "zstd"
+    ).parquet(f"{path}/arcs")
+    arcs = spark.read.parquet(f"{path}/arcs")
+    followers = arcs.groupBy(F.col("a").alias("word")).agg(F.count(F.lit(1)).alias("followers"))
+    # Words have places below zero, to tell them from arcs.
+    of_words = (
+        entries.select("block", (-1 - F.col("place")).cast("long").alias("place"), F.col("words").alias("word"))
+        .join(vocabulary.join(followers, "word"), "word")
+        .select("block", "place", "n", "followers")
+    )
+    # A block knows the totals of arcs that no other block has.
+    of_arcs = (
+        pairs.select("block", "place", F.xxhash64("a", "b").alias("arc"), "learned")
+        .join(arcs.select("arc", "n"), "arc")
+        .where("n <> learned")
+        .select("block", "place", "n", F.lit(0).cast("long").alias("followers"))
     )
 
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                words, lengths, numbers = _numpy(batch, "words", i).view(np.uint64), _numpy(batch, "lengths", i), _numbers(batch, i)
-                count = np.zeros(len(words))
-                if batch.column("places")[i].is_valid:
-                    count[_numpy(batch, "places", i)] = _numpy(batch, "totals", i)
-                weights = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))[numbers]
-                first = np.cumsum(lengths) - lengths
-                score = held.value.walk(held.value.states_of(words)[numbers], weights, lengths)
-                known = np.add.reduceat((count > 0)[numbers].astype(np.int64), first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_ids")[i].values, *map(pa.array, (lengths, known, np.full(len(lengths), total), np.add.reduceat(weights, first), score))],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+    def scored(own: pa.Table, totals: pa.Table) -> pa.Table:
+        places, n, followed = (totals.column(c).to_numpy() for c in ("place", "n", "followers"))
+        lengths, numbers, (keys, taken, together) = _numpy(own, "lengths", 0), _numbers(own, 0), _arcs(own, 0)
+        count, followers = np.zeros((2, len(_numpy(own, "words", 0))), np.int64)
+        word = places < 0
+        count[-1 - places[word]], followers[-1 - places[word]] = n[word], followed[word]
+        together[np.searchsorted(keys, places[~word])] = n[~word]
+        share = (count + 0.5) / (total + 0.5 * (distinct + 1))
+        before, after = keys >> 32, keys & 0xFFFFFFFF
+        weights = arc_weights(together, count[before], followers[before], share[after])[taken]
+        first = np.cumsum(lengths) - lengths
+        known = np.add.reduceat((count > 0)[numbers].astype(np.int64), first)
+        base, score = (np.add.reduceat(w, first) for w in (np.log10(share)[numbers], weights))
+        return pa.Table.from_arrays(
+            [own.column("doc_ids")[0].values, *map(pa.array, (lengths, known, np.full(len(lengths), total), base, score))],
+            ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+        )
 
     return (
-        blocks.select("block", "doc_ids", "lengths", "words", "numbers")
-        .join(totals, "block", "left")
-        .mapInArrow(scored, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        blocks.groupBy("block")
+        .cogroup(of_words.unionByName(of_arcs).withColumnRenamed("block", "_block").groupBy("_block"))
+        .applyInArrow(scored, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )

@@ -220,26 +220,35 @@ def test_language_model_beats_word_shares(spark):
     tokens = [[*words(lowered(t)), None] for t in texts]
     counts = Counter(w for i, own in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1 for w in own)
     total = sum(counts.values())
+    pairs = Counter(p for i, own in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1 for p in zip([None, *own], own))
+    followers = Counter(a for a, _ in pairs)
+    share = lambda w: (counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))
+    after = lambda a, w: (max(pairs[a, w] - 0.6, 0) + 0.6 * followers[a] * share(w)) / counts[a] if counts[a] else share(w)
     assert len(rows) == len(texts)
     for r in rows:
         own = tokens[r.doc_id]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base)
+        assert r.score == pytest.approx(sum(math.log10(after(a, w)) for a, w in zip([None, *own], own)))
     # Three words may follow each of 50: log10(3) / log10(50) is 0.28.
     unseen = [r for r in rows if r.out and r.doc_id >= len(ODD_TEXTS)]
     assert sum(r.score for r in unseen) > 0.4 * sum(r.base_score for r in unseen)
 
 
+def test_pairs_of_rare_words_are_learned(spark):
+    """Of 3000 words, each always has the same next one; no word is frequent."""
+    texts = [" ".join(f"w{(start + i) % 3000}" for i in range(60)) for start in range(0, 9000, 20)]
+    rows = language_model.score_texts(docs_of(spark, texts), ~held_out(1), block=3000).where(held_out(1)).collect()
+    assert rows and sum(r.score for r in rows) > 0.25 * sum(r.base_score for r in rows)
+
+
 def test_weights_after_a_state_sum_to_one():
-    """After word 1, its arc and what the failure arc gives the other words make up everything."""
-    share = {0: [0.5], 1: [0.3, 0.2]}  # of word 1, and of two words without a state
-    failure = (1 - 0.6) / (1 - 0.5)
-    automaton = language_model.Automaton(
-        np.array([1], np.uint64), np.log10(np.array([[0.6, np.nan], [np.nan, np.nan]])), np.log10([failure, 1.0])
-    )
-    after = lambda state, s: automaton.walk(np.array([0, state]), np.log10([0.5, s]), np.array([2]))[0] - math.log10(0.5)
-    assert sum(10 ** after(state, s) for state, shares in share.items() for s in shares) == pytest.approx(1)
+    """A state seen 10 times, with two of four words after it; and one that training lacks."""
+    share = np.array([0.5, 0.2, 0.2, 0.1])
+    for together, before, followers in (([7, 3, 0, 0], 10, 2), ([0] * 4, 0, 0)):
+        weights = language_model.arc_weights(np.array(together), np.full(4, before), np.full(4, followers), share)
+        assert (10**weights).sum() == pytest.approx(1)
 
 
 def labelled(count):
