@@ -1,12 +1,12 @@
 """Remove long passages that an earlier document already holds.
 
-The words of all documents form a de Bruijn graph whose edges are k-mers, runs of
-``k`` words.  Of the k-mers in a window of ``length`` words one, the least by hash, is
-its anchor; consecutive windows with one anchor compact into a path piece.  Two documents
-that share a window share its anchor, hence the pieces of an anchor tell all:
+Windows of ``length`` words are grouped by minimisers.  Of the k-mers in a window, runs of
+``k`` words, one, the least by hash, is its anchor; consecutive windows with one anchor
+form a path piece.  Two documents that share a window share its anchor, hence the pieces
+of an anchor tell all:
 
 * pieces with equal words are one path; all but the first document lose it;
-* where an anchor has several different pieces, the graph branches.  Only there are
+* where an anchor has several different pieces, it branches.  Only there are
   single windows compared, once for each distinct piece.  What an earlier document has
   of them goes from all places where the piece's first document holds it.
 
