@@ -19,8 +19,10 @@ from reelpulse.llm import (
     packing,
     quality_ranking,
     quality_rules,
+    source_divergence,
     substring_dedup,
     token_archive,
+    url_filter,
     web_archive,
 )
 from reelpulse.session import ensure_checkpoint_dir, work_path
@@ -120,3 +122,19 @@ def language_model_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return language_model.score_texts(docs, ~held_out(1)).select(
         "doc_id", held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def source_vocabularies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How far the vocabularies of sources are apart, and the terms that set each one off from its language."""
+    return source_divergence.source_divergence(read_table(spark, warehouse, "documents").select("lang", "source", "text"))
+
+
+#: Parts of the web to take pages from or not, as hosts and starts of paths.
+ALLOWED_SITES = ["org/", "com/fr/"]
+BLOCKED_SITES = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
+def judged_addresses(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    pages = read_table(spark, warehouse, "pages").select("page_id", "url")
+    return url_filter.judge(pages, ALLOWED_SITES, BLOCKED_SITES).drop("url")
