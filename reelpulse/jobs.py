@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reelpulse.operators import audience as AU
 from reelpulse.operators import buzz as B
 from reelpulse.operators import toxicity as TO
 from reelpulse.schemas import COMMENT_FIELDS, INTERACTION_FIELDS
@@ -40,3 +41,12 @@ def run_toxicity_job(messages: DataFrame, output: str, dead_letters: str | None
     append(TO.flagged(TO.post_windows(TO.score(M.dedupe(M.decode(messages, COMMENT_FIELDS))))), output)
     if dead_letters:
         append(M.dead_letters(messages, COMMENT_FIELDS), dead_letters)
+
+
+def add_daily_audiences(quality: DataFrame, reels: DataFrame, output: str) -> None:
+    """Append the audience summaries of one or more whole days to ``output``, which holds a folder for each day.
+
+    Run it once for each day; earlier days are neither read nor changed.
+    """
+    use_utc(quality.sparkSession)
+    AU.daily_audiences(quality, reels).write.mode("append").partitionBy("day").parquet(output)

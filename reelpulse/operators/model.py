@@ -76,7 +76,12 @@ def training_set(comments: DataFrame, consensus_labels: DataFrame) -> DataFrame:
 
 
 def train(train_df: DataFrame) -> PipelineModel:
-    return pipeline().fit(text_features(train_df))
+    """Fit the classifier; the rows are stored for the fit, which passes over them many times."""
+    rows = text_features(train_df).persist()
+    try:
+        return pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import text as TX
 from reelpulse.functions.timefmt import iso_from_millis, utc_day_from_millis
+from reelpulse.operators.asof import as_of_join
 
 TOXIC_SCORE = 0.5
 FLAG_RATIO = 0.3
@@ -145,3 +146,21 @@ def keyword_counts(scored: DataFrame) -> DataFrame:
     wide = scored.agg(*aggs)
     stack = ", ".join(f"'{kw}', c_{kw}, t_{kw}" for kw in TX.TOXIC_KEYWORDS)
     return wide.selectExpr(f"stack({len(TX.TOXIC_KEYWORDS)}, {stack}) AS (keyword, comments, toxic_comments)")
+
+
+def version_toxicity(scored: DataFrame, reels: DataFrame) -> DataFrame:
+    """Comments, toxic ones and their share for each version of a reel.
+
+    ``scored`` has reel_id, publish_time and is_toxic; a comment belongs to the version that
+    was live when it was published, if any.
+    """
+    versions = reels.select("reel_id", "updated_at").distinct()
+    matched = as_of_join(scored, versions, "reel_id", at="publish_time", since="updated_at")
+    counts = matched.where("version IS NOT NULL").groupBy("reel_id", "version.updated_at").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("is_toxic").alias("toxic_comments")
+    )
+    number = F.row_number().over(Window.partitionBy("reel_id").orderBy("updated_at"))
+    n, toxic = (F.coalesce(c, F.lit(0)) for c in ("comments", "toxic_comments"))
+    return versions.withColumn("version", number).join(counts, ["reel_id", "updated_at"], "left").select(
+        "reel_id", "updated_at", "version", n.alias("comments"), toxic.alias("toxic_comments"), (F.col("toxic_comments") / F.col("comments")).alias("toxicity_ratio")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.timefmt import ts_from_millis
 from reelpulse.operators import buzz as B
+from reelpulse.operators import cascades as CA
 from reelpulse.plans.messages import decode_interactions
 from reelpulse.plans.sqlparts import FANOUT_CTE, QUALITY_INTERACTIONS_CTE, RUNNING_COUNTS_CTE, GRAPH_EDGES_CTE
 from reelpulse.schemas import INTERACTION_FIELDS
@@ -235,3 +236,23 @@ SELECT reel_id, count(*)::BIGINT AS notified, count(*) FILTER (before)::BIGINT A
        count(*) FILTER (NOT before)::BIGINT AS converted,
        count(*) FILTER (NOT before)::DOUBLE / nullif(count(*) - count(*) FILTER (before), 0) AS conversion_ratio
 FROM v GROUP BY reel_id"""
+
+
+def reel_cascades(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How far each reel travels from friend to friend: adopters, seeds, depth and largest cascade."""
+    adopted = CA.adoptions(quality_interactions(spark, warehouse))
+    return CA.cascade_sizes(CA.seeds_and_depths(CA.sources(adopted, graph_edges(spark, warehouse))))
+
+
+REEL_CASCADES_SQL = f"""WITH RECURSIVE {QUALITY_INTERACTIONS_CTE}, {GRAPH_EDGES_CTE},
+  adopted AS (SELECT reel_id, actor_id, min(publish_time) AS t FROM quality_interactions GROUP BY ALL),
+  links AS (SELECT DISTINCT actor_id, friend_id FROM graph_edges WHERE actor_id <> friend_id),
+  sourced AS (SELECT a.reel_id, a.actor_id, s.actor_id AS source_id FROM adopted a
+              JOIN links l ON l.friend_id = a.actor_id JOIN adopted s ON s.reel_id = a.reel_id AND s.actor_id = l.actor_id AND s.t < a.t
+              QUALIFY row_number() OVER (PARTITION BY a.reel_id, a.actor_id ORDER BY s.t DESC, s.actor_id) = 1),
+  traced AS (SELECT reel_id, actor_id, actor_id AS seed_id, 0 AS depth FROM adopted
+             WHERE (reel_id, actor_id) NOT IN (SELECT (reel_id, actor_id) FROM sourced)
+             UNION ALL
+             SELECT s.reel_id, s.actor_id, t.seed_id, t.depth + 1 FROM traced t JOIN sourced s ON s.reel_id = t.reel_id AND s.source_id = t.actor_id),
+  by_seed AS (SELECT reel_id, seed_id, count(*) AS n, max(depth) AS depth FROM traced GROUP BY ALL)
+SELECT reel_id, sum(n)::BIGINT AS adopters, count(*) AS seeds, max(depth) AS max_depth, max(n) AS largest_cascade FROM by_seed GROUP BY reel_id"""

@@ -65,3 +65,23 @@ FROM o FULL JOIN i ON o.user_id = i.user_id"""
 def friend_graph_components(spark: SparkSession, warehouse: str) -> DataFrame:
     """Connected components of the friend graph, ignoring direction."""
     return GO.connected_components(graph_edges_csv(spark, warehouse))
+
+
+def friend_suggestions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Up to ten people for each user whom most of their friends list, but they don't."""
+    return GO.friend_suggestions(graph_edges_csv(spark, warehouse))
+
+
+FRIEND_SUGGESTIONS_SQL = f"""WITH {GRAPH_EDGES_CTE},
+  links AS (SELECT DISTINCT actor_id, friend_id FROM graph_edges WHERE actor_id <> friend_id),
+  found AS (SELECT a.actor_id AS user_id, b.friend_id AS suggested_id, count(*) AS common_friends
+            FROM links a JOIN links b ON a.friend_id = b.actor_id
+            WHERE a.actor_id <> b.friend_id AND (a.actor_id, b.friend_id) NOT IN (SELECT (actor_id, friend_id) FROM links)
+            GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, suggested_id)::INTEGER AS rank
+FROM found QUALIFY rank <= 10"""
+
+
+def friend_influence(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Users by influence: whose interactions reach influential viewers who hear of few others."""
+    return GO.influence(graph_edges_csv(spark, warehouse))

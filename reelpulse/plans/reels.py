@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.plans.messages import decode_comments
 from reelpulse.plans.sqlparts import DECODED_COMMENTS_CTE, REELS_LATEST_CTE
+from reelpulse.session import work_path
 from reelpulse.sources import reels as R
 from reelpulse.sources.tables import REELS, read_table
 
@@ -16,11 +17,18 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def reels_latest(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The latest version of every reel."""
+def current_reels(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The latest version of every reel in the export, for joins."""
     return R.latest(read_table(spark, warehouse, REELS))
 
 
+def reels_latest(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored table of current reels after the export has been merged into it."""
+    table = R.current_table(spark, work_path(spark, "reels"))
+    table.merge(read_table(spark, warehouse, REELS))
+    return table.read()
+
+
 REELS_LATEST_SQL = f"""WITH {REELS_LATEST_CTE}
 SELECT * FROM reels_latest"""
 
@@ -36,7 +44,7 @@ def enrich(comments: DataFrame, current_reels: DataFrame) -> DataFrame:
 
 def comments_enriched(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every valid comment joined to its reel's current side-table row."""
-    return enrich(decode_comments(spark, warehouse), reels_latest(spark, warehouse))
+    return enrich(decode_comments(spark, warehouse), current_reels(spark, warehouse))
 
 
 COMMENTS_ENRICHED_SQL = f"""WITH {DECODED_COMMENTS_CTE}, {REELS_LATEST_CTE}

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from reelpulse.functions.timefmt import ts_from_millis
 from reelpulse.operators import toxicity as TO
 from reelpulse.plans.messages import decode_comments
-from reelpulse.plans.reels import reels_latest
+from reelpulse.plans.reels import current_reels
 from reelpulse.plans.sqlparts import POST_WINDOWS_CTE, REELS_LATEST_CTE, SCORED_COMMENTS_CTE
+from reelpulse.session import ensure_checkpoint_dir
+from reelpulse.sources.tables import REELS, read_table
 
 FEATURE_COLUMNS = [
     "message_id", "event_id", "post_id", "text_length", "keyword_hits", "uppercase_count",
@@ -144,7 +146,7 @@ GROUP BY keyword"""
 
 def creator_toxicity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Toxicity received per creator, over comments on their known reels."""
-    owners = reels_latest(spark, warehouse).select(F.col("reel_id").alias("post_id"), "author_id")
+    owners = current_reels(spark, warehouse).select(F.col("reel_id").alias("post_id"), "author_id")
     scored = scored_comments(spark, warehouse).join(owners, "post_id")
     per_author = scored.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("comments"),
@@ -180,7 +182,7 @@ def creator_toxicity_daily(spark: SparkSession, warehouse: str) -> DataFrame:
     windows = scored_comments(spark, warehouse).groupBy("post_id", F.window("publish_time", TO.WINDOW).alias("window")).agg(
         F.count(F.lit(1)).alias("comments"), F.count_if("is_toxic").alias("toxic_comments")
     )
-    owners = reels_latest(spark, warehouse).select(F.col("reel_id").alias("post_id"), "author_id")
+    owners = current_reels(spark, warehouse).select(F.col("reel_id").alias("post_id"), "author_id")
     days = windows.join(owners, "post_id").groupBy("author_id", F.to_date("window.start").alias("day")).agg(
         F.sum("comments").alias("comments"),
         F.sum("toxic_comments").alias("toxic_comments"),
@@ -199,3 +201,21 @@ CREATOR_TOXICITY_DAILY_SQL = f"""WITH {SCORED_COMMENTS_CTE}, {REELS_LATEST_CTE},
 SELECT t.author_id, t.day, count(*)::BIGINT AS comments, count_if(is_toxic)::BIGINT AS toxic_comments,
        count_if(is_toxic)::DOUBLE / count(*) AS toxicity_ratio, coalesce(any_value(flagged_windows), 0)::BIGINT AS flagged_windows
 FROM t LEFT JOIN w USING (author_id, day) GROUP BY t.author_id, t.day"""
+
+
+def reel_version_toxicity(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Comments and toxic share of every reel version while it was live."""
+    ensure_checkpoint_dir(spark)
+    scored = scored_comments(spark, warehouse).select(F.col("post_id").alias("reel_id"), "publish_time", "is_toxic").checkpoint()
+    return TO.version_toxicity(scored, read_table(spark, warehouse, REELS))
+
+
+REEL_VERSION_TOXICITY_SQL = f"""WITH {SCORED_COMMENTS_CTE},
+  v AS (SELECT DISTINCT reel_id, updated_at FROM reels),
+  live AS (SELECT reel_id, updated_at, row_number() OVER w AS version, lead(updated_at) OVER w AS ends
+           FROM v WINDOW w AS (PARTITION BY reel_id ORDER BY updated_at))
+SELECT v.reel_id, v.updated_at, v.version::INTEGER AS version, count(c.message_id) AS comments,
+       coalesce(count_if(c.is_toxic), 0)::BIGINT AS toxic_comments, count_if(c.is_toxic) / nullif(count(c.message_id), 0) AS toxicity_ratio
+FROM live v LEFT JOIN toxicity c
+  ON c.post_id = v.reel_id AND c.publish_time >= v.updated_at AND (v.ends IS NULL OR c.publish_time < v.ends)
+GROUP BY ALL"""

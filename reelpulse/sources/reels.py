@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.sources.keyed_table import KeyedTable
+
 REEL_COLUMNS = ("reel_id", "author_id", "published_at", "duration_ms", "category", "caption", "updated_at")
 
 
@@ -23,6 +25,6 @@ def latest(reels: DataFrame) -> DataFrame:
     )
 
 
-def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert newer versions into a current table keyed by ``reel_id``."""
-    return latest(current.select(*REEL_COLUMNS).unionByName(updates.select(*REEL_COLUMNS)))
+def current_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table that exports are merged into by ``reel_id``."""
+    return KeyedTable(spark, path, ["reel_id"], newest="updated_at")

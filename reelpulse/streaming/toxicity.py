@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.timefmt import ts_from_millis
+from reelpulse.operators import model as MO
 from reelpulse.operators import toxicity as TO
 from reelpulse.plans.reels import enrich
 from reelpulse.schemas import COMMENT_FIELDS
@@ -18,15 +20,18 @@ def comments_stream(messages: DataFrame) -> DataFrame:
     return dedupe_deliveries(M.decode(messages, COMMENT_FIELDS))
 
 
-def toxic_posts_stream(messages: DataFrame, window: str = TO.WINDOW) -> DataFrame:
+def toxic_posts_stream(messages: DataFrame, window: str = TO.WINDOW, model: PipelineModel | None = None) -> DataFrame:
     """Flagged post windows on publish time, appended once each window closes.
 
+    A trained ``model`` scores comments in place of the keyword heuristic.
+
     The watermark on publish time has no delay: input arrives in publish
     order, and a window closes once a comment at or after its end is read.
     The flag filter sits above the aggregate, on an aggregate value, so it
     does not hold back the watermark.
     """
-    scored = TO.score(closing_by_publish_time(comments_stream(messages)))
+    comments = closing_by_publish_time(comments_stream(messages))
+    scored = MO.predict(model, comments) if model else TO.score(comments)
     return TO.flagged(TO.post_windows(scored, time_col="publish_time", window=window))
 
 
