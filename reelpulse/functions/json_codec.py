@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 # Grammar of a JSON number (RFC 8259), anchored.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 PLAIN_INTEGER = r"^-?(0|[1-9][0-9]*)(\.0+)?\z"
-# A number with an exponent as a whole JSON value.
-EXPONENT_VALUE = r"([:,\[][ \t\n\r]*)(-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+)(?=[ \t\n\r]*[,}\]])"
+# A number between other parts of a payload, and payloads whose numbers may not survive as doubles.
+NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+INEXACT = "[0-9][eE]|[0-9.]{38}"
 # JSON insignificant white space before the root value, then an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
 
@@ -53,24 +54,43 @@ def string_ok(kind: Column) -> Column:
     return kind == F.lit("STRING")
 
 
+def quoted_numbers(data: Column) -> Column:
+    """The payload with quotes around its numbers, if it has any that a double might round.
+
+    Numbers within strings stay.  Escaped quotes and backslashes are masked, so that strings
+    end at the next quote and every other part lies outside of them.
+    """
+    parts = F.split(F.regexp_replace(data, r'\\["\\]', "__"), '"')
+    outside = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, NUMBER, '"$1"')).otherwise(part))
+    return F.when(data.rlike(INEXACT), F.array_join(outside, '"'))
+
+
 def number_text(node: Column, written: Column) -> Column:
     """The text of a field that may hold a number.
 
-    A number with an exponent was parsed as a double, so ``written`` gives its text in the payload.
+    Numbers with an exponent or very many digits were parsed as doubles, so ``written`` gives
+    their text in the payload.
     """
     text = F.try_variant_get(node, "$", "string")
     return F.when(F.schema_of_variant(node) == "DOUBLE", F.coalesce(written, text)).otherwise(text)
 
 
 def long_value(text: Column, kind: Column) -> Column:
-    """A field as BIGINT when it is a number, or a string holding one, that is integral and in range.
+    """A field as BIGINT when it is a number, or a string holding one, that is integral and in range."""
+    plain = F.when(text.rlike(PLAIN_INTEGER), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    scaled = F.when(text.rlike(JSON_NUMBER) & text.rlike("[eE]"), _scaled_value(text))
+    return F.when(~kind.isin("BOOLEAN", "OBJECT", "ARRAY"), F.coalesce(plain, scaled))
 
-    Without an exponent the digits tell; with one, rounding must not change the value.
-    """
-    exact = text.try_cast("decimal(38,0)")
-    unchanged = text.rlike(JSON_NUMBER) & text.rlike("[eE]") & (exact.cast("double") == text.try_cast("double"))
-    numeric = ~kind.isin("BOOLEAN", "OBJECT", "ARRAY") & (text.rlike(PLAIN_INTEGER) | unchanged)
-    return F.when(numeric, exact.try_cast("bigint"))
+
+def _scaled_value(text: Column) -> Column:
+    """The value of a number with an exponent, from its digits alone: those that count, then the zeros left to add."""
+    digits = F.ltrim(F.replace(F.regexp_extract(text, "^-?([0-9.]+)", 1), F.lit("."), F.lit("")), F.lit("0"))
+    counting = F.rtrim(digits, F.lit("0"))
+    exponent = F.regexp_extract(text, "[eE](.+)", 1).try_cast("int").cast("long")
+    zeros = exponent - F.length(F.regexp_extract(text, r"\.([0-9]+)", 1)) + F.length(digits) - F.length(counting)
+    sign = F.when(F.startswith(text, F.lit("-")), "-").otherwise("")
+    value = F.concat(sign, counting, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("bigint")
+    return F.when(digits == "", F.lit(0).cast("long")).when(zeros.between(0, 18), value)
 
 
 PARSED = "_json"
@@ -96,7 +116,7 @@ def decode_frame(df, fields, keep: list[str]):
         *keep, "_single",
         *[F.try_variant_get(F.col(PARSED), f"$.{name}", "variant").alias(NODE + name) for name, _ in fields],
     )
-    quoted = F.try_parse_json(F.regexp_replace(data, EXPONENT_VALUE, '$1"$2"'))
+    quoted = F.try_parse_json(quoted_numbers(data))
     texts = {
         name: number_text(F.col(NODE + name), F.try_variant_get(quoted, f"$.{name}", "string")).alias(f"_text_{name}")
         for name, kind_name in fields

@@ -37,6 +37,17 @@ CASES = [
     ('{%s, "event_timestamp": 9.223372036854775808e18}' % GOOD, "bad_type", None),
     ('{%s, "event_timestamp": 1200e-2}' % GOOD, None, 12),
     ('{%s, "event_timestamp": 3, "x": 1, "x": 2}' % GOOD, None, 3),
+    ('{%s, "event_timestamp": 1.0000000000000000000001e0}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": 1234567890123456789.5e0}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": 12345678901234567.4e0}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": 1234567890123456789.0e0}' % GOOD, None, 1234567890123456789),
+    ('{%s, "event_timestamp": 9.223372036854775807e18, "x": "a \\" , 1e5, \\\\"}' % GOOD, None, 9223372036854775807),
+    ('{"x": ": 1e5,", %s, "event_timestamp": -9.223372036854775808E+18}' % GOOD, None, -9223372036854775808),
+    ('{%s, "event_timestamp": -0.00e99999999999}' % GOOD, None, 0),
+    ('{%s, "event_timestamp": 5e99999999999}' % GOOD, "bad_type", None),
+    ('{%s, "event_timestamp": "150e-1"}' % GOOD, None, 15),
+    ('{%s, "event_timestamp": 12%s}' % (GOOD, "0" * 40 + "e-40"), None, 12),
+    ('{%s, "event_timestamp": 12.%s1}' % (GOOD, "0" * 40), "bad_type", None),
     ("{'event_id': 'e1'}", "malformed", None),
     ('[{%s, "event_timestamp": 12}]' % GOOD, "malformed", None),
     ("null", "malformed", None),
