@@ -1,14 +1,16 @@
 """Score texts by a smoothed n-gram model, run as a weighted backoff automaton.
 
-A state stands for the word just read.  It has an arc for each word that followed it in
-training, and one failure arc.  That one costs the state's backoff weight and leads to the
-root, which has an arc for every word: its smoothed share of the corpus.  Arcs get a
-discounted share of the state's occurrences, and their part of what discounts free.  A text
-is walked once from left to right, starting after an end.
+States stand for the last two words, for the last one, and for none, which is the root.  A
+state has an arc for each word that followed it in training, and a failure arc to the state
+of a word less.  Of n occurrences of a state, an arc taken c times weighs c / (n + k) and
+the failure arc k / (n + k); the root has an arc for every word, its smoothed share of the
+corpus.  A word's probability sums up the ways to read it, so that weights after a state
+add up to one.  A text is walked once from left to right, starting after an end.
 
 States and arcs grow with the corpus, so no task holds them all.  Texts are stored as
-blocks of word numbers, each with a dictionary of its own.  The words and word pairs of
-blocks, not texts, are counted, joined with the corpus totals and brought back.
+blocks of word numbers, each with a dictionary of its own.  A block sends each distinct run
+of up to three words once, with its training count, to the bucket of the run's hash, and
+gets back how often other blocks have it.
 
 A text is its words and one end; null and empty texts are an end alone.  Repeated
 documents count as often as they occur.
@@ -24,11 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import slices, small_batches, words_of
+from reelpulse.llm.wordarrays import mixed, slices, small_batches, words_of
 from reelpulse.session import work_path
 
-#: Taken from the count of each pair of words for those that never followed.
-DISCOUNT = 0.6
+#: How many occurrences the failure arc counts for, by the number of words that a state stands for.
+PRIORS = (64.0, 4.0)
+#: Bits that tell runs of one bucket apart.
+KEY_BITS = 48
 #: Tokens in a block.
 BLOCK = 2 << 20
 #: The hash that stands for the end of a text.
@@ -89,40 +93,83 @@ def _numbers(batch: pa.RecordBatch, row: int) -> np.ndarray:
     return np.frombuffer(batch.column("numbers")[row].as_buffer(), np.uint32)
 
 
-def _previous(states: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
-    """The state before each token: that of the word before, or ``start`` at the start of a text."""
-    before = np.empty_like(states)
-    before[1:] = states[:-1]
-    before[np.cumsum(lengths) - lengths] = start
-    return before
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: all lowest bytes, then all second ones and so on, compressed."""
+    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _arcs(block: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct arcs of a block (number of the word before, then of the word), that of each token, and their training counts."""
-    numbers, lengths = _numbers(block, row).astype(np.int64), _numpy(block, "lengths", row)
-    end = int(np.flatnonzero(_numpy(block, "words", row).view(np.uint64) == END)[0])
-    arcs, taken = np.unique(_previous(numbers, lengths, end) << 32 | numbers, return_inverse=True)
-    train = np.repeat(_numpy(block, "train", row).astype(bool), lengths)
-    return arcs, taken, np.bincount(taken[train], minlength=len(arcs))
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * count, codec="zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, -1).T.copy().view("<u8").ravel().astype(np.uint64)
+
 
+def _runs(block: pa.RecordBatch | pa.Table, row: int, length: int, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of so many tokens in a block, as ascending keys, that of each token, and their training counts.
 
-def _block_arcs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            (arcs, _, learned), words = _arcs(batch, i), _numpy(batch, "words", i)
-            columns = [np.full(len(arcs), batch.column("block")[i].as_py()), arcs, words[arcs >> 32], words[arcs & 0xFFFFFFFF], learned]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "place", "a", "b", "learned"])
+    A run ends at its token and begins with an end at the start of a text.  The first token
+    has no run of three.
+    """
+    numbers, lengths = _numbers(block, row), _numpy(block, "lengths", row)
+    words = _numpy(block, "words", row).view(np.uint64)
+    first = np.cumsum(lengths) - lengths
+    hashes = own = words[numbers]
+    for step in range(1, length):
+        before = np.empty_like(own)
+        before[step:] = own[:-step]
+        for i in range(step):
+            at = first[lengths > i] + i
+            before[at] = END if i == step - 1 else 0
+        hashes = mixed(hashes + before * np.uint64(2 * step + 1))
+    keys, taken = np.unique(mixed(hashes) >> np.uint64(shift), return_inverse=True)
+    train = np.repeat(_numpy(block, "train", row).astype(bool), lengths)
+    return keys, taken, np.bincount(taken[train], minlength=len(keys))
+
+
+def _sent(buckets: int, shift: int):
+    """A block's runs for each bucket, which holds a range of keys."""
+
+    def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                for length in range(1, len(PRIORS) + 2):
+                    keys, _, learned = _runs(batch, i, length, shift)
+                    bounds = np.searchsorted(keys, np.array([(b << 64 >> shift) // buckets for b in range(1, buckets)], np.uint64))
+                    rows = []
+                    for b, (k, n) in enumerate(zip(np.split(keys, bounds), np.split(learned, bounds))):
+                        if len(k):
+                            rows.append((batch.column("block")[i].as_py(), length, b, len(k), _packed(np.diff(k, prepend=np.uint64(0))), _packed(n)))
+                    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], ["block", "length", "bucket", "size", "keys", "learned"])
+
+    return sent
+
+
+def _totals(runs: pa.Table) -> pa.Table:
+    """For each block, how often others have its runs in this bucket; and the bucket's distinct runs and occurrences, once."""
+    sizes = runs.column("size").to_pylist()
+    keys = np.concatenate([np.cumsum(_unpacked(d, n), dtype=np.uint64) for d, n in zip(runs.column("keys").to_pylist(), sizes)])
+    learned = np.concatenate([_unpacked(d, n) for d, n in zip(runs.column("learned").to_pylist(), sizes)])
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] + np.uint64(1)))
+    sums = np.add.reduceat(learned[order], new)
+    others = np.empty_like(learned)
+    others[order] = np.repeat(sums, np.diff(np.append(new, len(order))))
+    others -= learned
+    found = np.zeros((2, len(sizes)), np.int64)
+    found[:, 0] = np.count_nonzero(sums), sums.sum()
+    packed = [_packed(part) for part in np.split(others, np.cumsum(sizes)[:-1])]
+    return pa.Table.from_arrays(
+        [runs.column("block"), runs.column("length"), runs.column("bucket"), runs.column("size"), pa.array(packed, pa.binary()), *map(pa.array, found)],
+        ["block", "length", "bucket", "size", "others", "distinct", "occurrences"],
+    )
 
 
-def arc_weights(together: np.ndarray, before: np.ndarray, followers: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """log10 probability of words of these shares, each after a state.
+def with_backoff(together: np.ndarray, before: np.ndarray, shorter: np.ndarray, prior: float) -> np.ndarray:
+    """Probabilities of words after a state seen ``before`` times, ``together`` times with the word next.
 
-    The state was seen ``before`` times, ``together`` times with the word next, and had so many
-    distinct ``followers``.  A state that training lacks leaves the root's weight as it is.
+    ``shorter`` are the words' probabilities after the state that the failure arc leads to.
     """
-    seen = np.maximum(before, 1)
-    failure = np.where(before > 0, DISCOUNT * followers / seen, 1)
-    return np.log10(np.where(together > 0, together - DISCOUNT, 0) / seen + failure * share)
+    return (together + prior * shorter) / (before + prior)
 
 
 def score_texts(docs: DataFrame, train: Column, block: int = BLOCK) -> DataFrame:
@@ -137,47 +184,40 @@ def score_texts(docs: DataFrame, train: Column, block: int = BLOCK) -> DataFrame
     path = work_path(spark, "language-model")
     _blocks(docs.withColumn("train", F.coalesce(train, F.lit(False))), block).write.option("compression", "zstd").parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "learned")).alias("place", "e")).select("block", "place", "e.*")
-    entries.groupBy(F.col("words").alias("word")).agg(F.sum("learned").alias("n")).where("n > 0").write.option("compression", "zstd").parquet(
-        f"{path}/vocabulary"
+    tokens = blocks.agg(F.sum(F.octet_length("numbers") / 4)).first()[0] or 0
+    buckets = 1 + int(tokens) // block
+    shift = max(0, 64 - KEY_BITS - buckets.bit_length())
+    runs = blocks.select("block", "words", "lengths", "train", "numbers").mapInArrow(
+        _sent(buckets, shift), "block long, length int, bucket int, size long, keys binary, learned binary"
     )
-    vocabulary = spark.read.parquet(f"{path}/vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    pairs = blocks.select("block", "words", "lengths", "train", "numbers").mapInArrow(
-        _block_arcs, "block long, place long, a long, b long, learned long"
-    )
-    pairs.where("learned > 0").groupBy("a", "b").agg(F.sum("learned").alias("n")).select("a", F.xxhash64("a", "b").alias("arc"), "n").write.option(
-        "compression", "zstd"
-    ).parquet(f"{path}/arcs")
-    arcs = spark.read.parquet(f"{path}/arcs")
-    followers = arcs.groupBy(F.col("a").alias("word")).agg(F.count(F.lit(1)).alias("followers"))
-    # Words have places below zero, to tell them from arcs.
-    of_words = (
-        entries.select("block", (-1 - F.col("place")).cast("long").alias("place"), F.col("words").alias("word"))
-        .join(vocabulary.join(followers, "word"), "word")
-        .select("block", "place", "n", "followers")
-    )
-    # A block knows the totals of arcs that no other block has.
-    of_arcs = (
-        pairs.select("block", "place", F.xxhash64("a", "b").alias("arc"), "learned")
-        .join(arcs.select("arc", "n"), "arc")
-        .where("n <> learned")
-        .select("block", "place", "n", F.lit(0).cast("long").alias("followers"))
-    )
-
-    def scored(own: pa.Table, totals: pa.Table) -> pa.Table:
-        places, n, followed = (totals.column(c).to_numpy() for c in ("place", "n", "followers"))
-        lengths, numbers, (keys, taken, together) = _numpy(own, "lengths", 0), _numbers(own, 0), _arcs(own, 0)
-        count, followers = np.zeros((2, len(_numpy(own, "words", 0))), np.int64)
-        word = places < 0
-        count[-1 - places[word]], followers[-1 - places[word]] = n[word], followed[word]
-        together[np.searchsorted(keys, places[~word])] = n[~word]
-        share = (count + 0.5) / (total + 0.5 * (distinct + 1))
-        before, after = keys >> 32, keys & 0xFFFFFFFF
-        weights = arc_weights(together, count[before], followers[before], share[after])[taken]
+    runs.groupBy("length", "bucket").applyInArrow(
+        _totals, "block long, length int, bucket int, size long, others binary, distinct long, occurrences long"
+    ).write.parquet(f"{path}/totals")
+    totals = spark.read.parquet(f"{path}/totals")
+    distinct, total = totals.where("length = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "occurrences"))).first()
+
+    def scored(own: pa.Table, found: pa.Table) -> pa.Table:
+        lengths = _numpy(own, "lengths", 0)
         first = np.cumsum(lengths) - lengths
-        known = np.add.reduceat((count > 0)[numbers].astype(np.int64), first)
-        base, score = (np.add.reduceat(w, first) for w in (np.log10(share)[numbers], weights))
+        found = found.sort_by([("length", "ascending"), ("bucket", "ascending")])
+        columns = zip(*(found.column(c).to_pylist() for c in ("length", "others", "size")))
+        others: dict[int, list[np.ndarray]] = {}
+        for length, data, size in columns:
+            others.setdefault(length, []).append(_unpacked(data, size).astype(np.int64))
+        before, weights = None, None
+        for length in range(1, len(PRIORS) + 2):
+            _, taken, learned = _runs(own, 0, length, shift)
+            count = (learned + np.concatenate(others[length]))[taken]
+            if length == 1:
+                known = np.add.reduceat((count > 0).astype(np.int64), first)
+                share = weights = (count + 0.5) / (total + 0.5 * (distinct + 1))
+                start = count[-1]  # every text ends with an end
+            else:
+                state = np.concatenate([[0], before[:-1]])
+                state[first] = start if length == 2 else 0
+                weights = with_backoff(np.where(state > 0, count, 0), state, weights, PRIORS[length - 2])
+            before = count
+        base, score = (np.add.reduceat(np.log10(w), first) for w in (share, weights))
         return pa.Table.from_arrays(
             [own.column("doc_ids")[0].values, *map(pa.array, (lengths, known, np.full(len(lengths), total), base, score))],
             ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
@@ -185,6 +225,6 @@ def score_texts(docs: DataFrame, train: Column, block: int = BLOCK) -> DataFrame
 
     return (
         blocks.groupBy("block")
-        .cogroup(of_words.unionByName(of_arcs).withColumnRenamed("block", "_block").groupBy("_block"))
+        .cogroup(totals.select(F.col("block").alias("_block"), "length", "bucket", "size", "others").groupBy("_block"))
         .applyInArrow(scored, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )

@@ -220,17 +220,24 @@ def test_language_model_beats_word_shares(spark):
     tokens = [[*words(lowered(t)), None] for t in texts]
     counts = Counter(w for i, own in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1 for w in own)
     total = sum(counts.values())
-    pairs = Counter(p for i, own in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1 for p in zip([None, *own], own))
-    followers = Counter(a for a, _ in pairs)
+    learned = [[None, *own] for i, own in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1]
+    pairs = Counter(p for own in learned for p in zip(own, own[1:]))
+    triples = Counter(t for own in learned for t in zip(own, own[1:], own[2:]))
     share = lambda w: (counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))
-    after = lambda a, w: (max(pairs[a, w] - 0.6, 0) + 0.6 * followers[a] * share(w)) / counts[a] if counts[a] else share(w)
+    after = lambda a, w: (pairs[a, w] + 64 * share(w)) / (counts[a] + 64)
+    after_two = lambda a, b, w: (triples[a, b, w] + 4 * after(b, w)) / (pairs[a, b] + 4)
+
+    def score(own):
+        first, *rest = own
+        return sum(map(math.log10, [after(None, first), *(after_two(*t) for t in zip([None, *own], own, rest))]))
+
     assert len(rows) == len(texts)
     for r in rows:
         own = tokens[r.doc_id]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base)
-        assert r.score == pytest.approx(sum(math.log10(after(a, w)) for a, w in zip([None, *own], own)))
+        assert r.score == pytest.approx(score(own))
     # Three words may follow each of 50: log10(3) / log10(50) is 0.28.
     unseen = [r for r in rows if r.out and r.doc_id >= len(ODD_TEXTS)]
     assert sum(r.score for r in unseen) > 0.4 * sum(r.base_score for r in unseen)
@@ -246,9 +253,9 @@ def test_pairs_of_rare_words_are_learned(spark):
 def test_weights_after_a_state_sum_to_one():
     """A state seen 10 times, with two of four words after it; and one that training lacks."""
     share = np.array([0.5, 0.2, 0.2, 0.1])
-    for together, before, followers in (([7, 3, 0, 0], 10, 2), ([0] * 4, 0, 0)):
-        weights = language_model.arc_weights(np.array(together), np.full(4, before), np.full(4, followers), share)
-        assert (10**weights).sum() == pytest.approx(1)
+    for together, before in (([7, 3, 0, 0], 10), ([0] * 4, 0)):
+        weights = language_model.with_backoff(np.array(together), np.full(4, before), share, 4.0)
+        assert weights.sum() == pytest.approx(1)
 
 
 def labelled(count):
