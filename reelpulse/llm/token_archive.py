@@ -105,6 +105,15 @@ def _coder(table: bytes) -> Coder:
     return Coder(np.frombuffer(table, np.int64))
 
 
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    """The ids of all rows, one after the other."""
+    column = batch.column("ids").cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    count = sum(batch.column("n").to_pylist())
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(f"<u{(bounds[-1] - bounds[0]) // count}") if count else np.zeros(0, np.uint32)
+
+
 def _binaries(parts: list[np.ndarray]) -> pa.Array:
     return pa.array([x.tobytes() for x in parts], pa.binary())
 
@@ -144,11 +153,10 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for n, ids in zip(batch.column("n").to_pylist(), batch.column("ids")):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // n}"))
-                if len(found) > len(total):
-                    total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
-                total[: len(found)] += found
+            found = np.bincount(_ids(batch))
+            if len(found) > len(total):
+                total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
+            total[: len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
@@ -164,30 +172,37 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -
     packed = table.tobytes()
 
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, held, start, now = _coder(packed), [], 0, None
+        coder, held, size, start, now = _coder(packed), [], 0, 0, None
 
         def block() -> pa.RecordBatch:
-            ids = np.concatenate([h[1] for h in held]).astype(np.uint32)
+            docs, lengths, ids = zip(*held)
+            ids = np.concatenate(ids).astype(np.uint32)
             stream, states, places = coder.encode(ids)
-            lengths = np.array([len(h[1]) for h in held], np.int64)
+            docs = pa.concat_arrays(docs)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([start]), pa.array([len(ids)]), pa.array([zlib.crc32(ids.astype("<u4"))]),
-                    pa.array([[h[0] for h in held]], pa.list_(doc_type)), *(_binaries([x]) for x in (lengths, stream, states, places)),
+                    pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+                    *(_binaries([x]) for x in (np.concatenate(lengths), stream, states, places)),
                 ],
                 ["start", "n_ids", "crc32", "doc_ids", "lengths", "stream", "states", "places"],
             )
 
         for batch in batches:
-            doc_type = batch.schema.field("doc_id").type
-            for doc, where, n, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "_range", "n", "ids"))):
-                if held and (where != now or sum_held + n > BLOCK_IDS):
+            ids, n, where = _ids(batch), batch.column("n").to_numpy(), batch.column("_range").to_numpy()
+            ends = np.append(0, np.cumsum(n))
+            row = 0
+            while row < batch.num_rows:
+                if held and (where[row] != now or size + n[row] > BLOCK_IDS):
                     yield block()
-                    start, held = start + sum_held, []
-                if where != now:
-                    start, now = begins[where], where
-                sum_held = n + (sum_held if held else 0)
-                held.append((doc, np.frombuffer(ids, f"<u{len(ids) // n}")))
+                    start, size, held = start + size, 0, []
+                if where[row] != now:
+                    start, now = begins[where[row]], where[row]
+                # All that fit into the block, of this range; at least one document, however long.
+                fit = int(np.searchsorted(ends, ends[row] + BLOCK_IDS - size, "right")) - 1
+                last = min(max(fit, row + 1), int(np.searchsorted(where, now, "right")))
+                held.append((batch.column("doc_id").slice(row, last - row), n[row:last], ids[ends[row] : ends[last]]))
+                size, row = size + int(ends[last] - ends[row]), last
         if held:
             yield block()
 
