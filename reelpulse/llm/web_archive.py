@@ -1,6 +1,6 @@
 """Web archives in which repeated payloads are stored once.
 
-``write_archive`` writes pages as WARC 1.1 records.  Headers alone are grouped by payload
+``write_archive`` writes pages as WARC 1.1 records in gzip files.  Headers alone are grouped by payload
 digest: of equal payloads the page with the greatest id is a full response, the others
 become revisit records that refer to it.  ``read_archive`` reads records back and resolves
 revisits by a join with the responses they refer to.
@@ -12,15 +12,19 @@ page_id and its payload are each written in full; an empty table gives an empty
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.llm.wordarrays import small_batches
+
 END = "\r\n\r\n"
-#: Files are about so large: a task reads a whole one.
+#: Files are about so large before compression: a task reads a whole one.
 FILE_BYTES = 32 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -41,13 +45,27 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Equal payloads of at least ``least_bytes`` are stored once.
     """
+    small_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", base32_digest(F.col("payload"))).withColumn("size", F.octet_length("payload"))
+    # One key, since the join keeps a partitioning only if it has all its keys.
+    key = F.concat_ws(" ", "page_id", "digest")
     headers = pages.select("page_id", "digest", "size")
     originals = headers.where(F.col("size") >= least_bytes).groupBy("digest", "size").agg(F.max("page_id").alias("original"))
-    revisits = headers.join(originals, ["digest", "size"]).where("page_id <> original").select("page_id", "digest", "original").distinct()
+    revisits = headers.join(originals, ["digest", "size"]).where("page_id <> original").select(
+        key.alias("_key"), "original"
+    ).distinct()
     total = headers.agg(F.sum("size")).first()[0] or 0
     files = 1 + total // FILE_BYTES
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema if f.name != "payload")
+    joined = (
+        pages.mapInArrow(_squeezed, f"{columns}, payload binary")
+        .withColumn("_key", key)
+        .repartition(files, "_key")
+        .join(revisits.repartition(files, "_key"), "_key", "left")
+        .drop("_key")
+        .mapInArrow(_unsqueezed, f"{columns}, payload string, original long")
+    )
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     stored = F.when(F.col("original").isNull(), F.col("payload")).otherwise("")
     http = F.concat(
@@ -66,15 +84,22 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         line("Content-Length", (F.octet_length("http") + F.octet_length("stored")).cast("string")),
         F.lit("\r\n"), F.col("http"), F.col("stored"),
     )
-    (
-        pages.repartition(files, "page_id")
-        .join(revisits, ["page_id", "digest"], "left")
-        .withColumn("http", http)
-        .withColumn("stored", stored)
-        .select(record)
-        .write.option("lineSep", END)
-        .text(path)
-    )
+    joined.withColumn("http", http).withColumn("stored", stored).select(record).write.option("lineSep", END).option("compression", "gzip").text(path)
+
+
+def _squeezed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Payloads cross the shuffle compressed."""
+    for batch in batches:
+        payloads = pa.array([zlib.compress(p.as_buffer(), 1) for p in batch.column("payload")], pa.binary())
+        yield batch.drop_columns(["payload"]).append_column("payload", payloads)
+
+
+def _unsqueezed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only full responses need their payload again."""
+    for batch in batches:
+        payloads = [None if o.is_valid else zlib.decompress(p.as_buffer()) for o, p in zip(batch.column("original"), batch.column("payload"))]
+        at = batch.schema.get_field_index("payload")
+        yield batch.set_column(at, "payload", pa.array(payloads, pa.binary()).cast(pa.string()))
 
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -97,7 +122,7 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows, size = [], 0
-            for fields, block in records(memoryview(content.as_buffer()).tobytes()):
+            for fields, block in records(gzip.decompress(content.as_buffer())):
                 payload = block[block.index(END.encode()) + len(END) :]
                 digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), "WARC-Refers-To" in fields
                 if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:

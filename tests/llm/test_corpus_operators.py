@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import base64
+import gzip
 import hashlib
 import math
 import os
@@ -111,6 +112,18 @@ def test_token_archive_round_trip(spark, scratch):
     assert token_archive.read_archive(spark, f"{path}-empty").count() == 0
 
 
+def test_small_blocks_of_the_token_archive(spark, scratch, monkeypatch):
+    """Blocks begin anew within a range of documents; one document is longer than a block."""
+    monkeypatch.setattr(token_archive, "BLOCK_IDS", 100)
+    docs = docs_of(spark, [prose(i, 5 + 7 * i) for i in range(40)])
+    token_archive.write_archive(docs, f"{scratch}/small", tokenizer_file("byte_bpe_50k.json"))
+    monkeypatch.undo()
+    token_archive.write_archive(docs, f"{scratch}/large", tokenizer_file("byte_bpe_50k.json"))
+    small, large = (token_archive.read_archive(spark, f"{scratch}/{x}").orderBy("doc_id").collect() for x in ("small", "large"))
+    assert small == large and len(small) == 40
+    assert spark.read.parquet(f"{scratch}/small/blocks").count() > 20
+
+
 def test_coder_decodes_from_each_checkpoint():
     ids = np.random.default_rng(0).zipf(1.3, 600_000).astype(np.int64) % 5000
     coder = token_archive.Coder(token_archive.scaled_frequencies(np.bincount(ids)))
@@ -206,6 +219,23 @@ def test_web_archive_round_trip(spark, scratch):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if i == same else ("revisit", same))
 
 
+def test_archives_keep_their_size_when_the_join_shuffles(spark, scratch, monkeypatch):
+    """Half of the pages repeat others, and no side is small enough to be sent to all tasks."""
+    monkeypatch.setattr(web_archive, "FILE_BYTES", 1 << 16)
+    draw = random.Random(3)
+    bodies = ["".join(draw.choices("abcdefgh <>", k=2000)) for _ in range(200)]
+    pages = spark.createDataFrame([(i, f"http://x/{i}", bodies[i % 200]) for i in range(400)], "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        web_archive.write_archive(pages, f"{scratch}/warc")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sizes = [len(gzip.open(f"{scratch}/warc/{f}").read()) for f in os.listdir(f"{scratch}/warc") if f.startswith("part-")]
+    assert len(sizes) == 13 and max(sizes) < 2 * web_archive.FILE_BYTES
+    assert web_archive.read_archive(spark, f"{scratch}/warc").where("record_type = 'revisit'").count() == 200
+
+
 def test_language_model_beats_word_shares(spark):
     draw = random.Random(5)
     follow = {w: draw.sample(range(50), 3) for w in range(50)}
