@@ -1,21 +1,26 @@
 """Remove long passages that an earlier document already holds.
 
-Windows of ``length`` words are grouped by minimisers.  Of the k-mers in a window, runs of
-``k`` words, one, the least by hash, is its anchor; consecutive windows with one anchor
-form a path piece.  Two documents that share a window share its anchor, hence the pieces
-of an anchor tell all:
-
-* pieces with equal words are one path; all but the first document lose it;
-* where an anchor has several different pieces, it branches.  Only there are
+Windows of ``length`` words are the edges of a De Bruijn graph, in which texts that share a
+passage share a path.  Each window belongs to its anchor: of its k-mers, runs of ``k``
+words, the one with the least hash.  Consecutive windows with one anchor form a path piece,
+so that two documents that share a window share its anchor, and the pieces of an anchor
+tell all:
+
+* Pieces with equal words are one.  Where the same piece follows it in every document that
+  has it, and nothing else comes before that one, the path doesn't branch and both become
+  one.  So a passage of any length that documents share is a single path, of which all
+  documents but the first lose their copy.
+* Where an anchor has several different pieces, it branches.  Only there are
   single windows compared, once for each distinct piece.  What an earlier document has
   of them goes from all places where the piece's first document holds it.
 
-Joins run over pieces and never over pairs of documents, so a passage that any number
-of documents share costs each of them a few rows.  Words are compared by 64-bit hashes,
+Joins run over paths and never over pairs of documents, so a passage that any number
+of documents share costs each of them a row.  Words are compared by 64-bit hashes,
 windows by an anchor and a window hash together.
 
 Null and empty texts have no words and stay; a repeated document loses all it repeats;
-documents under ``length`` words lose nothing.  ``doc_id`` is a number and not null.
+documents under ``length`` words lose nothing; an empty table stays empty.  ``doc_id`` is a
+number; rows without one lose nothing and no other row loses words to them.
 """
 
 from __future__ import annotations
@@ -24,11 +29,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import Words, sequences, slices, small_batches, words_of
-from reelpulse.session import ensure_checkpoint_dir
+from reelpulse.llm.wordarrays import Words, sequences, slices, small_batches, squeezed, unsqueezed, words_of
+from reelpulse.session import ensure_checkpoint_dir, work_path
 
 K = 16
 _PLACE_BITS = np.uint64(30)
@@ -79,18 +84,22 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
                 ["doc_id", "start", "n", "anchor", "whole"],
             )
 
-    found = docs.mapInArrow(pieces, "doc_id long, start int, n int, anchor long, whole long")
-    # Only anchors of two documents or more matter; most others end here, in the map-side aggregate.
-    paths = found.groupBy("anchor", "whole").agg(
-        F.min(F.struct("doc_id", "start", "n")).alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")
-    )
+    found = docs.where("doc_id IS NOT NULL").mapInArrow(pieces, "doc_id long, start int, n int, anchor long, whole long")
+    # Pieces that begin where another ends, in the same places of the same documents, have equal marks.
+    mark = lambda place: F.bit_xor(F.xxhash64("doc_id", place))
+    path = work_path(docs.sparkSession, "repeated-passages")
+    found.groupBy("anchor", "whole").agg(
+        F.min(F.struct("doc_id", "start", "n")).alias("first"), F.max("doc_id").alias("last"),
+        mark(F.col("start")).alias("begins"), mark(F.col("start") + F.col("n")).alias("ends"),
+    ).write.option("compression", "zstd").parquet(path)
+    paths = docs.sparkSession.read.parquet(path)
+    # Only anchors of two documents or more matter; most others end here.
     anchors = paths.groupBy("anchor").agg(
         F.min("first.doc_id").alias("earliest"), F.max("last").alias("latest"), F.count(F.lit(1)).alias("branches")
     ).where("earliest < latest")
     shared = paths.join(anchors, "anchor").checkpoint()
-    # Copies of a path piece: every document but the first loses it.
-    copied = shared.where("first.doc_id < last").select(
-        "anchor", "whole", F.col("first.doc_id").alias("_first"), F.lit(None).cast("array<int>").alias("_offsets")
+    copied = compacted(shared.where("first.doc_id < last")).select(
+        "anchor", "whole", "_first", "_length", F.lit(None).cast("array<int>").alias("_offsets")
     )
     # Branches: the windows of each distinct piece, from the first document that has it.
     branching = shared.where("branches > 1").groupBy(F.col("first.doc_id").alias("_doc")).agg(
@@ -98,7 +107,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     )
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in unsqueezed(whole, 1)):
             words = words_of(batch.column("text"))
             hashes = sequences(words.hashes, length)
             parts = batch.column("_parts")
@@ -115,7 +124,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
             )
 
     single = (
-        docs.join(branching, docs["doc_id"] == branching["_doc"])
+        squeezed(docs).join(branching, F.col("doc_id") == F.col("_doc"))
         .select("doc_id", "text", "_parts")
         .mapInArrow(windows, "doc_id long, start int, offset int, anchor long, hash long")
     )
@@ -128,8 +137,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     )
     # Parts of a piece: its first document loses them wherever it holds the piece.
     places = shared.where("branches > 1").select("anchor", "whole", F.struct("first.doc_id", "first.start").alias("_place"))
-    partly = places.join(lone, ["anchor", "_place"]).select("anchor", "whole", F.col("_place.doc_id").alias("_first"), "_offsets")
-    spans = F.when(F.col("_offsets").isNull(), F.array(F.struct("start", "n"))).otherwise(
+    partly = places.join(lone, ["anchor", "_place"]).select("anchor", "whole", F.col("_place.doc_id").alias("_first"), F.lit(None).cast("long").alias("_length"), "_offsets")
+    spans = F.when(F.col("_offsets").isNull(), F.array(F.struct("start", F.col("_length").cast("int").alias("n")))).otherwise(
         F.transform("_offsets", lambda offset: F.struct((F.col("start") + offset).alias("start"), F.lit(1).alias("n")))
     )
     lost = (
@@ -160,6 +169,23 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     )
 
 
+def compacted(pieces: DataFrame) -> DataFrame:
+    """Paths that don't branch, as their first piece, the windows in all of them (_length) and the first document.
+
+    All pieces of such a path lie side by side in its first document, so that one pass over
+    that document's pieces joins them.
+    """
+    along = Window.partitionBy("first.doc_id").orderBy("first.start")
+    before = lambda column: F.lag(column).over(along)
+    joined = (before(F.col("first.start") + F.col("first.n")) == F.col("first.start")) & (before(F.col("ends")) == F.col("begins"))
+    starts = pieces.withColumn("_new", (~F.coalesce(joined, F.lit(False))).cast("int")).withColumn("_path", F.sum("_new").over(along))
+    return (
+        starts.groupBy(F.col("first.doc_id").alias("_first"), "_path")
+        .agg(F.min(F.struct("first.start", "anchor", "whole")).alias("head"), F.sum("first.n").alias("_length"))
+        .select("head.anchor", "head.whole", "_first", "_length")
+    )
+
+
 def without_repeats(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     """Documents with the passages cut that earlier ones hold.
 
@@ -167,12 +193,14 @@ def without_repeats(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     (texts without repeats stay as they are).  Adds n_words and n_removed.
     """
     spans = repeated_spans(docs, length, k).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left").drop("_doc")
+    # The counts come last, also where documents have columns of these names, which they replace.
+    docs = docs.drop("n_words", "n_removed")
+    joined = squeezed(docs).join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     text, width = docs.columns.index("text"), len(docs.columns)
     names = [*docs.columns, "n_words", "n_removed"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in unsqueezed(whole, text)):
             words = words_of(batch.column(text))
             texts, removed = batch.column(text).to_pylist(), np.zeros(batch.num_rows, np.int64)
             for i, spans in enumerate(batch.column("_spans").to_pylist()):

@@ -8,13 +8,14 @@ a character.  Memory is bounded by ``SLICE_BYTES`` of text, or by one longer tex
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Text handled at once, in bytes.
 SLICE_BYTES = 1 << 19
@@ -162,6 +163,31 @@ def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_BYTES) -
         first = last
 
 
+def squeezed(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with its text compressed, to cross a shuffle; ``unsqueezed`` undoes it in a task."""
+    at = docs.columns.index(text)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [zlib.compress(t.as_buffer(), 1) if t.is_valid else None for t in batch.column(at)]
+            yield batch.set_column(at, text, pa.array(packed, pa.binary()))
+
+    kinds = ", ".join(f"`{f.name}` {'binary' if f.name == text else f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(pack, kinds)
+
+
+def unsqueezed(batch: pa.RecordBatch, at: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch with its texts back, in runs of rows with about so many bytes of text."""
+    first, texts, size = 0, [], 0
+    for i, packed in enumerate(batch.column(at), 1):
+        texts.append(zlib.decompress(packed.as_buffer()) if packed.is_valid else None)
+        size += len(texts[-1] or b"")
+        if size >= most or i == batch.num_rows:
+            plain = pa.array(texts, pa.binary()).cast(pa.string())
+            yield batch.slice(first, i - first).set_column(at, batch.schema.names[at], plain)
+            first, texts, size = i, [], 0
+
+
 def small_batches(spark: SparkSession, most: int = 8 * SLICE_BYTES) -> None:
     """Have Spark hand texts to Python in batches of at most so many bytes, or one row.
 
