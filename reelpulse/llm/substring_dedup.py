@@ -84,7 +84,19 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
                 ["doc_id", "start", "n", "anchor", "whole"],
             )
 
-    found = docs.where("doc_id IS NOT NULL").mapInArrow(pieces, "doc_id long, start int, n int, anchor long, whole long")
+    known = docs.where("doc_id IS NOT NULL")
+    found = known.mapInArrow(pieces, "doc_id long, start int, n int, anchor long, whole long")
+
+    def distinct_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each distinct piece of a document once, with all its starts: a line repeated many times has few."""
+        for batch in pieces(batches):
+            doc, start, _, anchor, whole = (c.to_numpy() for c in batch.columns)
+            order = np.lexsort((start, whole, anchor, doc))
+            keys = np.stack([doc, anchor, whole])[:, order]
+            first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[: len(order)])
+            starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)).astype(np.int32)), pa.array(start[order]))
+            yield pa.RecordBatch.from_arrays([*(pa.array(k[first]) for k in keys), starts], ["doc_id", "anchor", "whole", "starts"])
+
     # Pieces that begin where another ends, in the same places of the same documents, have equal marks.
     mark = lambda place: F.bit_xor(F.xxhash64("doc_id", place))
     path = work_path(docs.sparkSession, "repeated-passages")
@@ -138,11 +150,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = K) -> DataFrame:
     # Parts of a piece: its first document loses them wherever it holds the piece.
     places = shared.where("branches > 1").select("anchor", "whole", F.struct("first.doc_id", "first.start").alias("_place"))
     partly = places.join(lone, ["anchor", "_place"]).select("anchor", "whole", F.col("_place.doc_id").alias("_first"), F.lit(None).cast("long").alias("_length"), "_offsets")
-    spans = F.when(F.col("_offsets").isNull(), F.array(F.struct("start", F.col("_length").cast("int").alias("n")))).otherwise(
-        F.transform("_offsets", lambda offset: F.struct((F.col("start") + offset).alias("start"), F.lit(1).alias("n")))
+    span = lambda start, n: F.struct(start.cast("int").alias("start"), n.cast("int").alias("n"))
+    spans = F.when(F.col("_offsets").isNull(), F.transform("starts", lambda start: span(start, F.col("_length")))).otherwise(
+        F.flatten(F.transform("starts", lambda start: F.transform("_offsets", lambda offset: span(start + offset, F.lit(1)))))
     )
     lost = (
-        found.join(copied.unionByName(partly), ["anchor", "whole"])
+        known.mapInArrow(distinct_pieces, "doc_id long, anchor long, whole long, starts array<int>")
+        .join(copied.unionByName(partly), ["anchor", "whole"])
         .where("IF(_offsets IS NULL, doc_id > _first, doc_id = _first)")
         .select("doc_id", spans.alias("spans"))
     )
