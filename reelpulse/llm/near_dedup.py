@@ -4,8 +4,8 @@ A document's set holds its distinct runs of ``words`` lower-cased words; a short
 document is one shingle.  Documents with equal sets form a class, which is compared once.
 
 * Each class is posted under every coordinate and value of its signature.  Classes at the
-  threshold agree in ``least_matches`` coordinates at least (a pair fails that in about
-  one of 100,000 cases), so one that shares fewer values with all others drops out.
+  threshold agree in ``least_matches`` coordinates at least (a pair fails that in one of
+  10**12 cases), so one that shares fewer values with all others drops out.
 * The lists of the others are merged by prefix: with shingles ordered from rare to
   frequent, two sets that overlap enough share one of their rarest.  Classes that meet
   there are compared with one leader first.  The second merge skips all that is linked by
@@ -23,10 +23,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.wordarrays import mixed, sequences, slices, small_batches, words_of
+from reelpulse.llm.wordarrays import mixed, sequences, slices, small_batches, squeezed, unsqueezed, words_of
 from reelpulse.operators.components import component_labels
 from reelpulse.session import ensure_checkpoint_dir
 
@@ -34,9 +34,32 @@ COORDINATES = 32
 
 
 def least_matches(percent: int, coordinates: int = COORDINATES) -> int:
-    """Coordinates in which a pair at the threshold agrees, less 4.3 standard deviations."""
-    share = percent / 100
-    return max(1, math.floor(coordinates * share - 4.3 * math.sqrt(coordinates * share * (1 - share))))
+    """In how many coordinates a pair at the threshold agrees, but for one pair in 10**12."""
+    share, missed, agreed = percent / 100, 0.0, 0
+    while True:
+        missed += math.comb(coordinates, agreed) * share**agreed * (1 - share) ** (coordinates - agreed)
+        if missed > 1e-12:
+            return max(1, agreed)
+        agreed += 1
+
+
+def size_class(size: Column) -> Column:
+    """Sizes in eight classes for each power of two."""
+    return F.floor(F.log2(size) * 8).cast("int")
+
+
+def by_partner_class(postings: DataFrame, percent: int) -> DataFrame:
+    """Postings once for each class of partner sizes with which they can decide.
+
+    Two sets that overlap enough share a shingle within a prefix of both.  The more alike the
+    sizes, the shorter the prefix, so that most rows of half-alike sets end here, before the join.
+    """
+    size = F.col("size")
+    least = F.ceil(size * percent / 100)
+    partners = F.sequence(size_class(least), size_class(F.floor(size * 100 / percent)))
+    smallest = F.greatest(least, F.floor(F.pow(F.lit(2.0), F.col("partner") / 8)))
+    own = postings.withColumn("own", size_class(size)).withColumn("partner", F.explode(partners))
+    return own.where(F.col("place") <= size - F.ceil((size + smallest) * percent / (100 + percent)))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,12 +136,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, coordina
     involved = posted.join(shared, "value").groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= matches).select("id")
 
     def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in unsqueezed(whole, 2)):
             shingles, first = shingle_sets(batch.column("text"), words)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("signature"), _lists(shingles, first)], ["id", "signature", "shingles"])
 
     compared = (
-        docs.join(involved.join(classes, "id").select("id", "signature"), F.col("doc_id") == F.col("id"))
+        squeezed(docs).join(involved.join(classes, "id").select("id", "signature"), F.col("doc_id") == F.col("id"))
         .select("id", "signature", "text")
         .mapInArrow(whole_sets, "id long, signature array<long>, shingles array<long>")
         .checkpoint()
@@ -161,11 +184,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, coordina
     led = confirmed(pairs).checkpoint()
     labels = component_labels(led)
     labelled = postings.join(labels, F.col("id") == F.col("node"), "left").select("id", "size", "place", "shingle", F.coalesce("label", "id").alias("label")).checkpoint()
-    x, y = labelled.alias("x"), labelled.alias("y")
+    dealt = by_partner_class(labelled, percent)
+    x, y = dealt.alias("x"), dealt.alias("y")
     overlap = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     pairs = x.join(
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.own") == F.col("y.partner"))
+        & (F.col("x.partner") == F.col("y.own"))
         & (F.col("x.label") < F.col("y.label"))
         & (F.col("x.place") <= F.col("x.size") - overlap)
         & (F.col("y.place") <= F.col("y.size") - overlap),
