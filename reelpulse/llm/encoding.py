@@ -74,6 +74,9 @@ class TextEncoder:
                 continue
             if self.lowers:
                 word = word.lower()
+                if not word.isalpha():  # a letter has become one with a mark, which parts words
+                    out.append(None)
+                    continue
             elif found[1]:
                 word = " " + word
             if (marks := self.marks.get(found[3])) is None:

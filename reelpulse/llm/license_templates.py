@@ -28,13 +28,29 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Public standard notices of licences, by SPDX identifier.
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met [[{1}]] redistributions of source code must retain the above copyright notice this list "
+    "of conditions and the following disclaimer [[{1}]] redistributions in binary form must reproduce the above copyright "
+    "notice this list of conditions and the following disclaimer in the documentation and or other materials provided with "
+    "the distribution "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by {12} as|\u201cas is|is\u201d and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be "
+    "liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+    "procurement of substitute goods or services loss of use data or profits or business interruption however caused and on "
+    "any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any "
+    "way out of the use of this software even if advised of the possibility of such damage"
+)
+
+#: Public licences and standard notices of licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "licensed under the apache license version 2 0 [[the license]]",
-    "BSD-2-Clause": (
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-        "following conditions are met [[1]] redistributions of source code must retain the above copyright notice this list "
-        "of conditions and the following disclaimer"
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": (
+        _BSD_CONDITIONS + "[[{1}]] neither the name of {12} nor the names of its|his|her|their contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission " + _BSD_DISCLAIMER
     ),
     "CC-BY": "[[this {3} is]] licensed under [[a|the]] [[creative commons]] [[attribution]] cc by [[{1} {1}]] [[license]]",
     "CC-BY-4.0": "licensed under [[a|the]] creative commons attribution 4 0 international [[license]]",
@@ -45,14 +61,23 @@ TEMPLATES = {
     ),
     "ISC": (
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
-        "provided that the above copyright notice and this permission notice appear in all copies"
+        "provided that the above copyright notice and this permission notice appear in all copies the software is provided "
+        "as|\u201cas is|is\u201d and {8} disclaims all warranties with regard to this software including all implied warranties of "
+        "merchantability and fitness in no event shall {8} be liable for any special direct indirect or consequential damages or "
+        "any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other "
+        "tortious action arising out of or in connection with the use or performance of this software"
     ),
     "MIT": "[[released|licensed|distributed]] under the [[terms of the]] mit license",
     "MIT-text": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files the software to deal in the software without restriction including without limitation the rights "
+        "documentation files the software|\u201csoftware\u201d to deal in the software without restriction including without limitation the rights "
         "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to "
-        "whom the software is furnished to do so subject to the following conditions"
+        "whom the software is furnished to do so subject to the following conditions the above copyright notice and this "
+        "permission notice [[including the next paragraph]] shall be included in all copies or substantial portions of the "
+        "software the software is provided as|\u201cas is|is\u201d without warranty of any kind express or implied including but not limited "
+        "to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {8} be "
+        "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of "
+        "or in connection with the software or the use or other dealings in the software"
     ),
 }
 

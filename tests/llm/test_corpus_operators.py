@@ -62,9 +62,10 @@ def test_encoding_equals_the_tokenizer(name):
 
     from reelpulse.llm.encoding import encoder
 
-    got = encoder(tokenizer_file(name)).encode(pa.array(ODD_TEXTS))
+    texts = [*ODD_TEXTS, "İstanbul", "aİb İ, ǅ ŉ ẞ", "ΑΣ ΣΑΣ"]
+    got = encoder(tokenizer_file(name)).encode(pa.array(texts))
     plain = Tokenizer.from_file(tokenizer_file(name))
-    for i, text in enumerate(ODD_TEXTS):
+    for i, text in enumerate(texts):
         assert got.ids[got.first[i] : got.first[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
