@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.timefmt import FIRST_MS, LAST_MS, iso_from_millis, iso_now, ts_from_millis
 from reelpulse.operators.ordering import running_position
+from reelpulse.operators.top import top_per_group
 
 LIKE = "like"
 COMMENT = "comment"
@@ -97,6 +98,11 @@ def running_counts(
     )
 
 
+def first_two(contribs: DataFrame) -> DataFrame:
+    """The first two contributions of each (viewer, reel), with their position ``n``: all that first alerts need."""
+    return top_per_group(contribs, ["viewer_id", "reel_id"], list(CONTRIBUTION_ORDER), 2).withColumnRenamed("rank", "n")
+
+
 def notifications(
     counted: DataFrame, clock: str = "processing", threshold: int = BUZZ_THRESHOLD
 ) -> DataFrame:

@@ -23,22 +23,24 @@ def quality_flag() -> F.Column:
     return is_quality(F.col("event_type"), F.col("watch_time_ms"))
 
 
-def exact_lower_median(values: DataFrame, key: str, value: str) -> DataFrame:
-    """The least value v with at least half of the key's values <= v.
+def watch_time_statistics(likes: DataFrame) -> DataFrame:
+    """Per reel: likes and the least, greatest, average and median watch time.
 
-    Values are first counted per (key, value) with map-side combine, so a hot
-    key contributes one row per distinct value rather than one per event; the
-    running share over that compact table is a sort-based window that spills
-    instead of holding a group in memory.
+    The median is the least value that at least half of the likes don't exceed.  Values are
+    counted first, with map-side combine, so a hot reel has one row for each distinct value
+    rather than each like, and one pass over these counts gives everything.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(key)
-    ranked = counts.select(
-        key, value, F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(tot).alias("_n")
-    )
-    return ranked.where(F.col("_cum") * 2 >= F.col("_n")).groupBy(key).agg(
-        F.min(value).alias("median")
+    value = F.col("watch_time_ms")
+    counts = likes.groupBy("reel_id", "watch_time_ms").agg(F.count(F.lit(1)).alias("_c"))
+    reel = Window.partitionBy("reel_id")
+    so_far = F.sum("_c").over(reel.orderBy("watch_time_ms").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.select("reel_id", "watch_time_ms", "_c", (so_far * 2 >= F.sum("_c").over(reel)).alias("_upper"))
+    return ranked.groupBy("reel_id").agg(
+        F.sum("_c").alias("likes"),
+        F.min(value).alias("min_watch_ms"),
+        F.max(value).alias("max_watch_ms"),
+        (F.sum(value.cast("double") * F.col("_c")) / F.sum("_c")).alias("avg_watch_ms"),
+        F.min(F.when(F.col("_upper"), value)).alias("median_watch_ms"),
     )
 
 

@@ -107,8 +107,12 @@ def post_windows(scored: DataFrame, time_col: str = "publish_time", window: str
     ``window_start``/``window_end`` are the least and greatest event times in
     the group as ISO text, not the window bounds.
     """
-    grouped = scored.groupBy("post_id", F.window(F.col(time_col), window).alias("window"))
-    return to_notification(summarize(grouped))
+    return window_summaries(scored.withColumn("window", F.window(F.col(time_col), window)))
+
+
+def window_summaries(scored: DataFrame) -> DataFrame:
+    """``post_windows`` of comments that have their ``window``."""
+    return to_notification(summarize(scored.groupBy("post_id", "window")))
 
 
 def to_notification(agg: DataFrame) -> DataFrame:

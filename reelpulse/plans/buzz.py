@@ -12,6 +12,7 @@ from reelpulse.operators import cascades as CA
 from reelpulse.plans.messages import decode_interactions
 from reelpulse.plans.sqlparts import FANOUT_CTE, QUALITY_INTERACTIONS_CTE, RUNNING_COUNTS_CTE, GRAPH_EDGES_CTE
 from reelpulse.schemas import INTERACTION_FIELDS
+from reelpulse.session import ensure_checkpoint_dir
 from reelpulse.sources import graph as G
 from reelpulse.sources import messages as M
 from reelpulse.sources.tables import FRIENDSHIPS, GRAPH_LINES, INTERACTIONS, read_table
@@ -96,7 +97,7 @@ FROM d, LATERAL (SELECT unnest(range(2, k + 1)) AS n) g"""
 
 def buzz_first_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each key that buzzes, the event that first brought it to two."""
-    return B.first_alerts(B.running_counts(friend_fanout(spark, warehouse)))
+    return B.first_alerts(B.first_two(friend_fanout(spark, warehouse)))
 
 
 BUZZ_FIRST_ALERTS_SQL = f"""WITH {RUNNING_COUNTS_CTE}
@@ -170,17 +171,16 @@ FROM friend_fanout GROUP BY 1, 2"""
 
 def reel_friend_reach(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per reel: quality interactions, their actors, fan-out rows and viewers."""
-    q = quality_interactions(spark, warehouse)
-    per_reel = q.groupBy("reel_id").agg(
-        F.count(F.lit(1)).alias("interactions"), F.count_distinct("actor_id").alias("actors")
-    )
-    reach = friend_fanout(spark, warehouse).groupBy("reel_id").agg(
-        F.count(F.lit(1)).alias("contributions"), F.count_distinct("viewer_id").alias("viewers")
+    ensure_checkpoint_dir(spark)
+    # Both counts start from these pairs, which are stored so that messages are decoded once.
+    by_actor = quality_interactions(spark, warehouse).groupBy("reel_id", "actor_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    per_reel = by_actor.groupBy("reel_id").agg(F.sum("n").alias("interactions"), F.count(F.lit(1)).alias("actors"))
+    reach = B.fan_out(by_actor, graph_edges(spark, warehouse)).groupBy("reel_id").agg(
+        F.sum("n").alias("contributions"), F.count_distinct("viewer_id").alias("viewers")
     )
+    none = F.lit(0).cast("long")
     return per_reel.join(reach, "reel_id", "left").select(
-        "reel_id", "interactions", "actors",
-        F.coalesce("contributions", F.lit(0)).alias("contributions"),
-        F.coalesce("viewers", F.lit(0)).alias("viewers"),
+        "reel_id", "interactions", "actors", F.coalesce("contributions", none).alias("contributions"), F.coalesce("viewers", none).alias("viewers")
     )
 
 
@@ -224,7 +224,7 @@ FROM v GROUP BY ALL"""
 
 def buzz_conversion_by_reel(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per reel, how many notified viewers first interacted with it after their first notification."""
-    counted = B.running_counts(friend_fanout(spark, warehouse))
+    counted = B.first_two(friend_fanout(spark, warehouse))
     return B.conversions(counted, decode_interactions(spark, warehouse))
 
 

@@ -11,12 +11,6 @@ from reelpulse.session import work_path
 from reelpulse.sources import reels as R
 from reelpulse.sources.tables import REELS, read_table
 
-ENRICHED_COLUMNS = [
-    "message_id", "event_id", "event_timestamp", "user_id", "post_id", "comment_text",
-    "reel_author_id", "category", "published_at", "duration_ms",
-]
-
-
 def current_reels(spark: SparkSession, warehouse: str) -> DataFrame:
     """The latest version of every reel in the export, for joins."""
     return R.latest(read_table(spark, warehouse, REELS))
@@ -33,18 +27,9 @@ REELS_LATEST_SQL = f"""WITH {REELS_LATEST_CTE}
 SELECT * FROM reels_latest"""
 
 
-def enrich(comments: DataFrame, current_reels: DataFrame) -> DataFrame:
-    """Comments with their reel's current attributes; unknown posts keep nulls."""
-    side = current_reels.select(
-        F.col("reel_id").alias("post_id"), F.col("author_id").alias("reel_author_id"),
-        "category", "published_at", "duration_ms",
-    )
-    return comments.join(side, "post_id", "left").select(*ENRICHED_COLUMNS)
-
-
 def comments_enriched(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every valid comment joined to its reel's current side-table row."""
-    return enrich(decode_comments(spark, warehouse), current_reels(spark, warehouse))
+    return R.enrich(decode_comments(spark, warehouse), current_reels(spark, warehouse))
 
 
 COMMENTS_ENRICHED_SQL = f"""WITH {DECODED_COMMENTS_CTE}, {REELS_LATEST_CTE}

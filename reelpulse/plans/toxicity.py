@@ -147,18 +147,16 @@ GROUP BY keyword"""
 def creator_toxicity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Toxicity received per creator, over comments on their known reels."""
     owners = current_reels(spark, warehouse).select(F.col("reel_id").alias("post_id"), "author_id")
-    scored = scored_comments(spark, warehouse).join(owners, "post_id")
-    per_author = scored.groupBy("author_id").agg(
-        F.count(F.lit(1)).alias("comments"),
-        F.count_if("is_toxic").alias("toxic_comments"),
-        F.count_distinct("post_id").alias("posts"),
+    # Windows hold all that is needed, so comments are decoded and scored once.
+    per_post = post_toxicity_windows(spark, warehouse).groupBy("post_id").agg(
+        F.sum("total_comments").alias("comments"), F.sum("toxic_comments").alias("toxic_comments"), F.count_if("flagged").alias("flagged_windows")
+    )
+    per_author = per_post.join(owners, "post_id").groupBy("author_id").agg(
+        F.sum("comments").alias("comments"), F.sum("toxic_comments").alias("toxic_comments"),
+        F.count(F.lit(1)).alias("posts"), F.sum("flagged_windows").alias("flagged_windows"),
     )
-    windows = TO.flagged(post_toxicity_windows(spark, warehouse)).join(owners, "post_id")
-    per_author_windows = windows.groupBy("author_id").agg(F.count(F.lit(1)).alias("flagged_windows"))
-    return per_author.join(per_author_windows, "author_id", "left").select(
-        "author_id", "comments", "toxic_comments",
-        (F.col("toxic_comments") / F.col("comments")).alias("toxicity_ratio"), "posts",
-        F.coalesce("flagged_windows", F.lit(0)).cast("long").alias("flagged_windows"),
+    return per_author.select(
+        "author_id", "comments", "toxic_comments", (F.col("toxic_comments") / F.col("comments")).alias("toxicity_ratio"), "posts", "flagged_windows"
     )
 
 
