@@ -12,6 +12,7 @@ from reelpulse.operators import audience as AU
 from reelpulse.operators import cascades as CA
 from reelpulse.operators import engagement as EN
 from reelpulse.operators import graph as GO
+from reelpulse.operators import recommend as RE
 from reelpulse.operators.asof import as_of_join
 from tests import samples as S
 
@@ -119,3 +120,19 @@ def test_ranks_are_cut_before_the_shuffle(spark):
     found = EN.trending_reels(quality, k=2)
     assert found.groupBy("hour").count().where("count <> 2").count() == 0
     assert "WindowGroupLimit" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_follow_similar_users(spark):
+    """Two circles with a taste each; every user lacks one reel of their circle's."""
+    rows = [(f"{c}{u}", f"{c}-reel{r}") for c in "ab" for u in range(12) for r in range(12) if r != u] + [("a0", "a-reel1")]
+    quality = spark.createDataFrame(rows, "actor_id string, reel_id string")
+    found = RE.recommendations(quality, k=5).collect()
+    assert not {(r.actor_id, r.reel_id) for r in found} & set(rows)
+    ranks = defaultdict(list)
+    for r in found:
+        ranks[r.actor_id].append(r.rank)
+    assert len(ranks) == 24 and all(sorted(r) == [1, 2, 3, 4, 5] for r in ranks.values())
+    assert all(r.reel_id == f"{r.actor_id[0]}-reel{r.actor_id[1:]}" for r in found if r.rank == 1)
+    # Fewer reels remain than are asked for.
+    assert RE.recommendations(quality, k=50).count() == 24 * 13
+    assert RE.recommendations(quality.limit(0)).count() == 0
