@@ -107,7 +107,7 @@ def test_templates_equal_regular_expressions(label):
 
 
 def test_licences_that_open_alike_are_told_apart(spark):
-    fill = lambda template: re.sub(r"\[\[\{1\}\]\] ?", "1 ", re.sub(r"\{\d+\}", "the owner", template)).replace("|“as", "").replace("|is”", "").replace("|his|her|their", "")
+    fill = lambda template: re.sub(r"\{\d+\}", "the owner", template.replace("[[{1}]]", "1")).replace("|“as", "").replace("|is”", "").replace("|his|her|their", "")
     texts = [fill(LT.TEMPLATES[x]) for x in ("BSD-2-Clause", "BSD-3-Clause")]
     docs = spark.createDataFrame([(i, t.upper()) for i, t in enumerate([*texts, texts[0][:600]])], "doc_id int, text string")
     assert [r.labels for r in LT.license_marks(docs).orderBy("doc_id").collect()] == ["BSD-2-Clause", "BSD-3-Clause", ""]
