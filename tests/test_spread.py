@@ -27,3 +27,16 @@ def test_contributions_of_one_busy_actor_are_made_by_many_tasks(spark):
     made = B.fan_out(quality, edges).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in made) == 4_000_000
     assert max(r["count"] for r in made) <= 2_500_000
+
+
+def test_dated_contributions_of_one_busy_actor_are_made_by_many_tasks(spark):
+    quality = spark.range(20_000).select(
+        F.lit("busy").alias("actor_id"), F.col("id").alias("message_id"), F.lit("r").alias("reel_id"), F.lit("e").alias("event_id"), F.lit(5_000).alias("event_timestamp")
+    )
+    friendships = spark.range(200).select(
+        F.col("id").alias("friendship_id"), F.lit("busy").alias("actor_id"), F.col("id").cast("string").alias("friend_id"),
+        F.timestamp_seconds(F.lit(1)).alias("created_at"), F.lit(None).cast("timestamp").alias("removed_at"),
+    )
+    made = B.dated_contributions(quality, friendships).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in made) == 4_000_000
+    assert max(r["count"] for r in made) <= 2_500_000
