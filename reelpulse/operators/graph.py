@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.components import component_labels
+from reelpulse.operators.spread import spread_join
 from reelpulse.operators.top import top_per_group
 from reelpulse.session import ensure_checkpoint_dir
 
@@ -52,19 +53,21 @@ def distinct_links(edges: DataFrame) -> DataFrame:
     return edges.where("actor_id <> friend_id").select("actor_id", "friend_id").distinct()
 
 
+def friends_of_friends(links: DataFrame) -> DataFrame:
+    """user_id, friend_id and suggested_id of every path of two links; those through one popular person are spread over many tasks."""
+    return spread_join(links.withColumnRenamed("actor_id", "user_id"), links.toDF("friend_id", "suggested_id"), "friend_id")
+
+
 def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` people whom most of their friends list as friends, but they don't.
 
     Paths of two edges are counted before they are shuffled by user and candidate.  Their
     number is the sum, over all people in the middle, of edges to them times edges from them:
     someone whom millions list costs no more than their own list of friends is long for each.
-    Adaptive execution splits the join where one person is in the middle of very many.
     """
     links = distinct_links(edges)
-    onward = links.toDF("friend_id", "suggested_id")
     found = (
-        links.withColumnRenamed("actor_id", "user_id")
-        .join(onward, "friend_id")
+        friends_of_friends(links)
         .where("user_id <> suggested_id")
         .groupBy("user_id", "suggested_id")
         .agg(F.count(F.lit(1)).alias("common_friends"))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelpulse.operators import buzz as B
+from reelpulse.operators.graph import friends_of_friends
 from reelpulse.operators.spread import spread_join
 
 
@@ -40,3 +41,13 @@ def test_dated_contributions_of_one_busy_actor_are_made_by_many_tasks(spark):
     made = B.dated_contributions(quality, friendships).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in made) == 4_000_000
     assert max(r["count"] for r in made) <= 2_500_000
+
+
+def test_paths_through_one_popular_person_are_made_by_many_tasks(spark):
+    numbers = spark.range(2_000).select(F.col("id").cast("string").alias("id"))
+    links = numbers.select(F.concat(F.lit("fan"), "id").alias("actor_id"), F.lit("popular").alias("friend_id")).union(
+        numbers.select(F.lit("popular"), F.concat(F.lit("friend"), "id"))
+    )
+    made = friends_of_friends(links).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in made) == 4_000_000
+    assert max(r["count"] for r in made) <= 2_500_000
