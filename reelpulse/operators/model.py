@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import text as TX
+from reelpulse.session import ensure_checkpoint_dir
 
 HASH_FEATURES = 1 << 15
 REG_PARAM = 1.0
@@ -41,7 +42,7 @@ def text_features(df: DataFrame) -> DataFrame:
     )
 
 
-def pipeline() -> Pipeline:
+def feature_pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="_lowered", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
     chars = RegexTokenizer(inputCol="_lowered", outputCol="_chars", pattern="", gaps=True, minTokenLength=1)
@@ -55,11 +56,22 @@ def pipeline() -> Pipeline:
     assemble = VectorAssembler(
         inputCols=["_idf_w", "_idf_b", "_idf_c", "_caps", "_excl", "_hits", "_loglen"], outputCol="_features"
     )
-    lr = LogisticRegression(
+    return Pipeline(stages=[words, bigrams, chars, trigrams, tf_w, tf_b, tf_c, idf_w, idf_b, idf_c, assemble])
+
+
+def feature_vectors(features: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``_features``, without the names that the assembler gives to each of its 98,000 places.
+
+    Spark would send them with every task that handles the column.
+    """
+    return features.transform(rows).withMetadata("_features", {})
+
+
+def regression() -> LogisticRegression:
+    return LogisticRegression(
         featuresCol="_features", labelCol="_label", probabilityCol="_prob", rawPredictionCol="_raw",
         predictionCol="_pred", regParam=REG_PARAM, elasticNetParam=0.0, maxIter=MAX_ITER, standardization=True,
     )
-    return Pipeline(stages=[words, bigrams, chars, trigrams, tf_w, tf_b, tf_c, idf_w, idf_b, idf_c, assemble, lr])
 
 
 def training_set(comments: DataFrame, consensus_labels: DataFrame) -> DataFrame:
@@ -76,17 +88,25 @@ def training_set(comments: DataFrame, consensus_labels: DataFrame) -> DataFrame:
 
 
 def train(train_df: DataFrame) -> PipelineModel:
-    """Fit the classifier; the rows are stored for the fit, which passes over them many times."""
+    """Fit the classifier; the rows are stored for the fit, which passes over them many times.
+
+    The regression starts from stored feature vectors, so that its passes don't send the
+    whole plan that made them to every task.
+    """
+    ensure_checkpoint_dir(train_df.sparkSession)
     rows = text_features(train_df).persist()
     try:
-        return pipeline().fit(rows)
+        features = feature_pipeline().fit(rows)
+        vectors = feature_vectors(features, rows).select("_features", "_label").checkpoint()
     finally:
         rows.unpersist()
+    return PipelineModel([*features.stages, regression().fit(vectors)])
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
     """Add ``toxic_probability`` and ``is_toxic`` (probability > 0.5)."""
-    out = model.transform(text_features(comments))
+    *features, regression = model.stages
+    out = regression.transform(feature_vectors(PipelineModel(features), text_features(comments)))
     prob = vector_to_array(F.col("_prob"))[1]
     keep = [c for c in comments.columns]
     return out.select(*keep, prob.alias("toxic_probability")).withColumn(

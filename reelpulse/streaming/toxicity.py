@@ -23,14 +23,17 @@ def comments_stream(messages: DataFrame) -> DataFrame:
 def toxic_posts_stream(messages: DataFrame, window: str = TO.WINDOW, model: PipelineModel | None = None) -> DataFrame:
     """Flagged post windows on publish time, appended once each window closes.
 
-    A trained ``model`` scores comments in place of the keyword heuristic.
+    A trained ``model`` scores comments in place of the keyword heuristic.  That takes far
+    longer than reading them, so they are first dealt out to all tasks, however few files
+    they came in.
 
     The watermark on publish time has no delay: input arrives in publish
     order, and a window closes once a comment at or after its end is read.
     The flag filter sits above the aggregate, on an aggregate value, so it
     does not hold back the watermark.
     """
-    comments = closing_by_publish_time(M.decode(messages, COMMENT_FIELDS))
+    dealt = messages.repartition("message_id") if model else messages
+    comments = closing_by_publish_time(M.decode(dealt, COMMENT_FIELDS))
     scored = MO.predict(model, comments) if model else TO.score(comments)
     once = once_per_window(scored, F.window("publish_time", window), ["post_id", "event_timestamp", "is_toxic"])
     return TO.flagged(TO.window_summaries(once))

@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -26,3 +27,14 @@ def test_held_out_auc(spark):
     assert auc >= 0.80
     probs = [r.toxic_probability for r in scored.select("toxic_probability").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_feature_vectors_carry_no_names(spark):
+    # Texts are made up for the test.
+    rows = [(str(i), text, float(i % 2)) for i, text in enumerate(["what a lovely reel", "you are an idiot", "so lovely", "idiot!!"] * 5)]
+    train = spark.createDataFrame(rows, "event_id string, comment_text string, _label double")
+    model = MO.train(train)
+    vectors = MO.feature_vectors(PipelineModel(model.stages[:-1]), MO.text_features(train))
+    assert vectors.schema["_features"].metadata == {}
+    scored = {r.comment_text: r.is_toxic for r in MO.predict(model, train).collect()}
+    assert scored == {text: bool(label) for _, text, label in rows}
