@@ -7,6 +7,7 @@ so each load should be run once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelpulse.operators import audience as AU
 from reelpulse.operators import buzz as B
@@ -28,7 +29,7 @@ def run_buzz_job(
     """Append buzz notifications to ``output``, their alert lines to a text log, rejected messages to ``dead_letters``."""
     use_utc(messages.sparkSession)
     quality = M.dedupe(B.quality_filter(M.decode(messages, INTERACTION_FIELDS)))
-    notes = B.count_notifications(B.contribution_counts(B.contributions(quality, G.parse_edges(graph_lines))))
+    notes = B.count_notifications(B.contribution_counts(B.contribution_groups(quality, G.parse_edges(graph_lines)), F.sum("times")))
     _append_notifications(notes, output, alert_log)
     if dead_letters:
         append(M.interaction_dead_letters(messages), dead_letters)

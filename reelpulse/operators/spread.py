@@ -17,7 +17,12 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, pairs_per_part: int
     longer side of a heavy key is dealt out to parts, and the shorter side goes to each of them.
     Both sides are read twice; their columns must be hashable.
     """
-    sizes = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l")).join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_r")), key)
+
+    def size(rows: DataFrame, name: str) -> DataFrame:
+        # All columns are read, as in the join itself, so that Spark prepares the table once for both.
+        return rows.groupBy(key).agg(F.count_if(F.xxhash64(*rows.columns) != 0).alias(name))
+
+    sizes = size(left, "_l").join(size(right, "_r"), key)
     pairs = F.col("_l").cast("double") * F.col("_r")
     # At most one key for each so many rows of output, so the table is small.
     heavy = F.broadcast(

@@ -41,6 +41,10 @@ def friend_fanout(spark: SparkSession, warehouse: str) -> DataFrame:
     return B.contributions(quality_interactions(spark, warehouse), graph_edges(spark, warehouse))
 
 
+def _contribution_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+    return B.contribution_groups(quality_interactions(spark, warehouse), graph_edges(spark, warehouse))
+
+
 FRIEND_FANOUT_SQL = f"""WITH {FANOUT_CTE}
 SELECT * FROM friend_fanout"""
 
@@ -60,7 +64,7 @@ FROM buzz_running"""
 
 def buzz_notifications(spark: SparkSession, warehouse: str) -> DataFrame:
     """The whole buzz job in batch: one notification per increment reaching 2+."""
-    return B.count_notifications(B.contribution_counts(friend_fanout(spark, warehouse)))
+    return B.count_notifications(B.contribution_counts(_contribution_groups(spark, warehouse), F.sum("times")))
 
 
 def buzz_notifications_event_clock(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -86,7 +90,7 @@ FROM buzz_running WHERE n >= 2"""
 
 def buzz_distinct_friends(spark: SparkSession, warehouse: str) -> DataFrame:
     """Buzz counting distinct friends: rows 2..d for a key reached by d actors."""
-    return B.count_notifications(B.contribution_counts(friend_fanout(spark, warehouse), distinct_friends=True))
+    return B.count_notifications(B.contribution_counts(_contribution_groups(spark, warehouse)))
 
 
 BUZZ_DISTINCT_FRIENDS_SQL = f"""WITH {FANOUT_CTE},
@@ -97,7 +101,7 @@ FROM d, LATERAL (SELECT unnest(range(2, k + 1)) AS n) g"""
 
 def buzz_first_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each key that buzzes, the event that first brought it to two."""
-    return B.first_alerts(B.first_two(friend_fanout(spark, warehouse)))
+    return B.first_alerts(B.first_two(quality_interactions(spark, warehouse), graph_edges(spark, warehouse)))
 
 
 BUZZ_FIRST_ALERTS_SQL = f"""WITH {RUNNING_COUNTS_CTE}
@@ -110,7 +114,7 @@ FROM buzz_running a JOIN buzz_running b
 
 def _notified(spark: SparkSession, warehouse: str, by: str, other: str) -> DataFrame:
     """Totals of notifications by one side of the (viewer, reel) counts: a count of n sends n - 1."""
-    counts = B.contribution_counts(friend_fanout(spark, warehouse)).where(F.col("n") >= B.BUZZ_THRESHOLD)
+    counts = B.contribution_counts(_contribution_groups(spark, warehouse), F.sum("times")).where(F.col("n") >= B.BUZZ_THRESHOLD)
     return counts.groupBy(by).agg(
         F.count(F.lit(1)).alias(other), F.sum(F.col("n") - 1).alias("notifications"), F.max("n").cast("int").alias("max_count")
     )
@@ -175,7 +179,7 @@ def reel_friend_reach(spark: SparkSession, warehouse: str) -> DataFrame:
     # Both counts start from these pairs, which are stored so that messages are decoded once.
     by_actor = quality_interactions(spark, warehouse).groupBy("reel_id", "actor_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     per_reel = by_actor.groupBy("reel_id").agg(F.sum("n").alias("interactions"), F.count(F.lit(1)).alias("actors"))
-    reach = B.fan_out(by_actor, graph_edges(spark, warehouse)).groupBy("reel_id").agg(
+    reach = B.fan_out(by_actor, graph_edges(spark, warehouse).select("actor_id", "friend_id")).groupBy("reel_id").agg(
         F.sum("n").alias("contributions"), F.count_distinct("viewer_id").alias("viewers")
     )
     none = F.lit(0).cast("long")
@@ -212,7 +216,8 @@ FROM c WHERE n >= 2"""
 
 def buzz_notifications_hourly(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per reel and hour of the triggering event: notifications, viewers and the most that one viewer gets."""
-    return B.hourly_notifications(friend_fanout(spark, warehouse))
+    acts = quality_interactions(spark, warehouse).select("actor_id", "reel_id", "event_timestamp")
+    return B.hourly_notifications(B.fan_out(acts, graph_edges(spark, warehouse).select("actor_id", "friend_id")))
 
 
 BUZZ_NOTIFICATIONS_HOURLY_SQL = f"""WITH {RUNNING_COUNTS_CTE},
@@ -224,7 +229,7 @@ FROM v GROUP BY ALL"""
 
 def buzz_conversion_by_reel(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per reel, how many notified viewers first interacted with it after their first notification."""
-    counted = B.first_two(friend_fanout(spark, warehouse))
+    counted = B.first_two(quality_interactions(spark, warehouse), graph_edges(spark, warehouse))
     return B.conversions(counted, decode_interactions(spark, warehouse))
 
 
